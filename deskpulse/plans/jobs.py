@@ -73,3 +73,45 @@ def portfolio_week(spark, path): return _run(R.portfolio_week, spark, path)
 def portfolio_health(spark, path): return _run(R.portfolio_health, spark, path)
 def at_risk_accounts(spark, path): return _run(R.at_risk_accounts, spark, path)
 def churn_by_segment(spark, path): return _run_static(R.churn_by_segment, spark, path)
+
+
+# --- entity lookups (None = every entity) ------------------------------------------
+
+from deskpulse.operators import actions as N
+from deskpulse.operators import entities as L
+
+# Sample arguments used when a lookup job runs without its own: a partial
+# company name and a ticket id; override with the session settings
+# ``deskpulse.lookup.name`` and ``deskpulse.lookup.ticket_id``.
+DEFAULT_LOOKUP_NAME = "market"
+DEFAULT_LOOKUP_TICKET = "TKT000000000002"
+
+
+def _lookup_name(spark) -> str:
+    return spark.conf.get("deskpulse.lookup.name", DEFAULT_LOOKUP_NAME)
+
+
+def _lookup_ticket(spark) -> str:
+    return spark.conf.get("deskpulse.lookup.ticket_id", DEFAULT_LOOKUP_TICKET)
+
+
+def get_company_id_by_name(spark, path): return L.get_company_id_by_name(tables(spark, path), _lookup_name(spark))
+def get_company_all_tickets(spark, path): return L.get_company_all_tickets(tables(spark, path), None, session_as_of(spark))
+def get_ticket_by_id(spark, path): return L.get_ticket_by_id(tables(spark, path), None)
+def get_ticket_interactions(spark, path): return L.get_ticket_interactions(tables(spark, path), None)
+def get_ticket_full_conversation(spark, path): return L.get_ticket_full_conversation(tables(spark, path), None)
+def get_company_info(spark, path): return L.get_company_info(tables(spark, path), None, session_as_of(spark))
+def get_company_tickets_summary(spark, path): return L.get_company_tickets_summary(tables(spark, path), None)
+def get_customer_info(spark, path): return L.get_customer_info(tables(spark, path), None, session_as_of(spark))
+def get_agent_info(spark, path): return L.get_agent_info(tables(spark, path), None, session_as_of(spark))
+def company_overview_by_name(spark, path): return L.company_overview_by_name(tables(spark, path), _lookup_name(spark))
+
+
+# --- next best action ---------------------------------------------------------------
+
+def similar_tickets(spark, path): return N.similar_tickets(tables(spark, path), _lookup_ticket(spark))
+def recommend_for_queue(spark, path): return N.recommend_for_queue(tables(spark, path))
+def proven_solutions(spark, path): return N.proven_solutions(tables(spark, path))
+def rank_solutions(spark, path): return N.rank_solutions(tables(spark, path))
+def best_agents(spark, path): return N.best_agents(tables(spark, path), session_as_of(spark))
+def expected_resolution(spark, path): return N.expected_resolution(tables(spark, path))
