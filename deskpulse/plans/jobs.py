@@ -115,3 +115,121 @@ def proven_solutions(spark, path): return N.proven_solutions(tables(spark, path)
 def rank_solutions(spark, path): return N.rank_solutions(tables(spark, path))
 def best_agents(spark, path): return N.best_agents(tables(spark, path), session_as_of(spark))
 def expected_resolution(spark, path): return N.expected_resolution(tables(spark, path))
+
+
+# --- features ---------------------------------------------------------------------------
+
+import hashlib
+import os
+from datetime import timedelta
+
+from pyspark.sql import functions as F
+
+from deskpulse.config import output_root
+from deskpulse.operators import features as FE
+from deskpulse.operators import model as M
+
+
+def volume_features(spark, path): return FE.volume_features(tables(spark, path))
+def satisfaction_features(spark, path): return FE.satisfaction_features(tables(spark, path))
+def timing_features(spark, path): return FE.timing_features(tables(spark, path), session_as_of(spark))
+def window_features(spark, path): return FE.window_features(tables(spark, path), session_as_of(spark))
+def trend_feature(spark, path): return FE.trend_feature(tables(spark, path), session_as_of(spark))
+def interaction_features(spark, path): return FE.interaction_features(tables(spark, path))
+def customer_features(spark, path): return FE.customer_features(tables(spark, path))
+def company_features(spark, path): return FE.company_features(tables(spark, path), session_as_of(spark))
+def training_set_simple(spark, path): return FE.training_set_simple(tables(spark, path))
+def feature_summary(spark, path): return FE.feature_summary(FE.training_set_simple(tables(spark, path)))
+def null_report(spark, path): return FE.null_report(tables(spark, path).tickets)
+def feature_drift(spark, path): return FE.feature_drift(tables(spark, path), session_as_of(spark))
+def correlations(spark, path): return FE.correlations(tables(spark, path))
+def risk_factors(spark, path): return FE.risk_factors(tables(spark, path))
+
+
+def _store(spark, path: str, name: str) -> str:
+    """Folder for a stored result of the data set at ``path``."""
+    tag = hashlib.sha1(path.encode()).hexdigest()[:10]
+    return os.path.join(output_root(spark), tag, name)
+
+
+def build_churn_features(spark, path):
+    """Write the feature table, the labelled training table and the feature
+    catalogue (each replaced on rerun); return the stored feature table."""
+    t = tables(spark, path)
+    feats = FE.company_features(t, session_as_of(spark))
+    target = _store(spark, path, "company_churn_features")
+    feats.write.mode("overwrite").parquet(target)
+    stored = spark.read.parquet(target)
+    FE.training_set_full(stored).write.mode("overwrite").parquet(_store(spark, path, "company_churn_training_data"))
+    FE.feature_catalogue(spark, stored).write.mode("overwrite").parquet(_store(spark, path, "churn_feature_metadata"))
+    return stored
+
+
+def refresh_churn_features(spark, path):
+    """Add (or replace) the as-of snapshot in the feature store; earlier
+    snapshots stay.  Returns the snapshot dates and their row counts."""
+    t = tables(spark, path)
+    store = _store(spark, path, "feature_store")
+    FE.write_snapshot(FE.company_features(t, session_as_of(spark)), store)
+    return (spark.read.parquet(store).groupBy("feature_date", "feature_timestamp")
+            .agg(F.count(F.lit(1)).alias("companies")).orderBy("feature_date"))
+
+
+def read_features(spark, path):
+    """Store snapshots for the as-of date and 30 days earlier, then read every
+    company's features as they stood one day before the as-of date."""
+    t = tables(spark, path)
+    as_of = session_as_of(spark)
+    store = _store(spark, path, "feature_store")
+    for when in (as_of - timedelta(days=30), as_of):
+        FE.write_snapshot(FE.company_features(t, when), store)
+    return FE.read_features(spark, store, as_of - timedelta(days=1))
+
+
+# --- churn model --------------------------------------------------------------------------
+
+def _split(spark, path):
+    return M.stratified_split(FE.training_set_simple(tables(spark, path)))
+
+
+def stratified_split(spark, path): return _split(spark, path).select("company_id", "label", "split").orderBy("company_id")
+
+
+def _model(spark, path):
+    """The churn forest for the data set at ``path``: loaded when stored, else
+    trained on the train split and saved together with its test metrics."""
+    from pyspark.ml import PipelineModel
+    target = _store(spark, path, "models/churn_forest")
+    try:
+        return PipelineModel.load(target)
+    except Exception:
+        pass
+    split = _split(spark, path)
+    model = M.train_churn_model(split.filter(F.col("split") == "train").drop("split"))
+    model.write().overwrite().save(target)
+    test = M.predict(model, split.filter(F.col("split") == "test"))
+    M.classification_report(test).write.mode("overwrite").parquet(_store(spark, path, "models/churn_forest_metrics"))
+    return PipelineModel.load(target)
+
+
+def train_churn_model(spark, path):
+    model = _model(spark, path)
+    return M.predict(model, _split(spark, path).filter(F.col("split") == "test")).orderBy("company_id")
+
+
+def select_churn_model(spark, path):
+    train = _split(spark, path).filter(F.col("split") == "train").drop("split")
+    best, trials = M.select_churn_model(train)
+    best.write().overwrite().save(_store(spark, path, "models/churn_selected"))
+    return trials
+
+
+def score_companies(spark, path):
+    t = tables(spark, path)
+    scored = M.score_companies(_model(spark, path), FE.simple_features(t), session_as_of(spark))
+    target = _store(spark, path, "company_churn_predictions")
+    scored.write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target).orderBy("company_id")
+
+
+def feature_importance(spark, path): return M.feature_importance(_model(spark, path), spark)
