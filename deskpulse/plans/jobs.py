@@ -233,3 +233,106 @@ def score_companies(spark, path):
 
 
 def feature_importance(spark, path): return M.feature_importance(_model(spark, path), spark)
+
+
+# --- text ----------------------------------------------------------------------------
+
+from deskpulse.operators import quality as Q
+from deskpulse.operators import text as TX
+from deskpulse.sources import catalog as CAT
+from deskpulse.sources import csv_io as CSV
+from deskpulse.streaming import jobs as ST
+
+
+def ticket_conversations(spark, path):
+    """Build the transcripts and store them as the ``ticket_conversations`` table
+    (rows and schema replaced); return the stored table."""
+    conv = TX.ticket_conversations(tables(spark, path), session_as_of(spark))
+    return CAT.publish(conv, _store(spark, path, ""), "ticket_conversations").orderBy("ticket_id")
+
+
+def ticket_text(spark, path): return TX.ticket_text(tables(spark, path))
+def score_sentiment(spark, path): return TX.score_sentiment(tables(spark, path))
+def summarize_conversations(spark, path): return TX.summarize_conversations(tables(spark, path), session_as_of(spark))
+
+
+def classify_tickets(spark, path):
+    labelled, held_out = TX.held_out_split(TX.ticket_category_text(tables(spark, path)))
+    return TX.classify_tickets(labelled, held_out)[1].orderBy("ticket_id")
+
+
+# --- quality ------------------------------------------------------------------------------
+
+def table_counts(spark, path): return Q.table_counts(tables(spark, path))
+def validate_support_data(spark, path): return Q.validate_support_data(tables(spark, path))
+def value_distribution(spark, path): return Q.value_distribution(tables(spark, path))
+def dataset_profile(spark, path): return Q.dataset_profile(tables(spark, path))
+def mask_customers(spark, path): return Q.mask_customers(tables(spark, path).customers)
+
+
+# --- sources and sinks ------------------------------------------------------------------------
+
+def ingest_ticket_files(spark, path):
+    """Load the landing rows into a tickets table under the output root."""
+    use_utc(spark)
+    raw = spark.read.parquet(f"{path.rstrip('/')}/ticket_landing.parquet")
+    return CSV.ingest_ticket_files(raw, _store(spark, path, "ingest"))
+
+
+def export_csv(spark, path):
+    t = tables(spark, path)
+    return CSV.export_csv(t.tickets, _store(spark, path, "export/tickets_csv"))
+
+
+def load_support_tables(spark, path):
+    return CAT.load_support_tables(tables(spark, path), _store(spark, path, "support_tables"))
+
+
+def cluster_tables(spark, path):
+    return CAT.cluster_tables(tables(spark, path), _store(spark, path, "clustered"))
+
+
+def publish_analysis_tables(spark, path):
+    """Save churn actions, weekly agent performance and the weekly summary,
+    stamped with the analysis date; return the stored churn actions."""
+    t = tables(spark, path)
+    as_of = session_as_of(spark)
+    root = _store(spark, path, "analysis")
+    stamp = as_of.date()
+    CAT.publish(R.agent_performance(t, as_of, days=7, include_idle=True), root, "agent_performance_weekly", stamp=stamp)
+    CAT.publish(R.weekly_summary(t, as_of), root, "weekly_summary", stamp=stamp)
+    out = CAT.publish(R.churn_actions(t, as_of), root, "churn_risk_analysis", stamp=stamp)
+    return out.orderBy(F.col("churn_risk_score").desc(), F.col("total_tickets_30d").desc(), F.col("company_id"))
+
+
+# --- streams -------------------------------------------------------------------------------------
+
+def stream_paths(spark, path, name):
+    """Sink (or table) folder and checkpoint folder of a stream job."""
+    base = _store(spark, path, f"streams/{name}")
+    return os.path.join(base, "sink"), os.path.join(base, "_checkpoint")
+
+
+def ingest_interaction_stream_from(spark, path, source):
+    """Drain the message files under ``source`` into the interactions table."""
+    use_utc(spark)
+    sink, chk = stream_paths(spark, path, "ticket_interactions")
+    schema = spark.read.parquet(f"{path.rstrip('/')}/ticket_interactions.parquet").schema
+    ST.ingest_interaction_stream(spark, source, sink, chk, schema)
+    return spark.read.parquet(sink)
+
+
+def stream_critical_alerts_from(spark, path, source):
+    """Drain the ticket files under ``source`` into the alerts table."""
+    t = tables(spark, path)
+    sink, chk = stream_paths(spark, path, "critical_alerts")
+    ST.stream_critical_alerts(spark, source, t.companies, sink, chk, t.tickets.schema)
+    return spark.read.parquet(sink).orderBy("ticket_id")
+
+
+def stream_volume_trend_from(spark, path, source):
+    """Drain the ticket files under ``source`` into the daily volume table."""
+    t = tables(spark, path)
+    table, chk = stream_paths(spark, path, "daily_volume")
+    ST.stream_volume_trend(spark, source, table, chk, t.tickets.schema)
+    return ST.read_volume_table(spark, table)
