@@ -336,3 +336,20 @@ def stream_volume_trend_from(spark, path, source):
     table, chk = stream_paths(spark, path, "daily_volume")
     ST.stream_volume_trend(spark, source, table, chk, t.tickets.schema)
     return ST.read_volume_table(spark, table)
+
+
+# --- analyst questions -------------------------------------------------------------------
+
+from deskpulse.operators import questions as QN
+
+
+def period_comparison(spark, path): return QN.period_comparison(tables(spark, path), session_as_of(spark))
+def emerging_issues(spark, path): return QN.emerging_issues(tables(spark, path), session_as_of(spark))
+def cohort_patterns(spark, path): return QN.cohort_patterns(tables(spark, path))
+def workload_balance(spark, path): return QN.workload_balance(tables(spark, path))
+def training_gaps(spark, path): return QN.training_gaps(tables(spark, path))
+def detractors(spark, path): return QN.detractors(tables(spark, path), session_as_of(spark))
+def dormant_companies(spark, path): return QN.dormant_companies(tables(spark, path), session_as_of(spark))
+def customer_journey(spark, path): return QN.customer_journey(tables(spark, path))
+def screen_companies(spark, path): return QN.screen_companies(tables(spark, path), session_as_of(spark))
+def ticket_breakdown(spark, path): return QN.ticket_breakdown(tables(spark, path), session_as_of(spark))
