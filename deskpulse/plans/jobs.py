@@ -16,9 +16,17 @@ from deskpulse.operators import reports as R
 from deskpulse.sources.tables import Tables, read_tables
 
 
+_HANDLES: dict = {}
+
+
 def tables(spark: SparkSession, path: str) -> Tables:
+    """Table handles for ``path``, resolved once per session (the files are
+    listed and their Parquet footers read when a handle is first made)."""
     use_utc(spark)
-    return read_tables(spark, path)
+    key = (id(spark), path)
+    if key not in _HANDLES:
+        _HANDLES[key] = read_tables(spark, path)
+    return _HANDLES[key]
 
 
 def _run(op, spark: SparkSession, path: str, **kw) -> DataFrame:
