@@ -57,7 +57,7 @@ def last_agent_message(interactions: DataFrame) -> DataFrame:
 
 def message_rollup(t: Tables, ticket_filter: Optional[Column] = None) -> DataFrame:
     """Per-ticket message statistics over distinct messages."""
-    msgs = t.interactions_once(ticket_filter)
+    msgs = t.interactions_once(ticket_filter, ["ticket_id", "interaction_timestamp", "author_type", "message"])
     last = F.max(F.struct("interaction_timestamp", "interaction_id", "author_type", "message"))
     last_agent = F.max(F.when(col("author_type") == "AGENT",
                               F.struct("interaction_timestamp", "interaction_id", "message")))
@@ -111,7 +111,8 @@ def get_company_all_tickets(t: Tables, company_id: Optional[str] = None, as_of=N
     tk = t.tickets_once(_eq("company_id", company_id))
     rollup = message_rollup(t)
     if comments_only:
-        comments = t.interactions_once(col("interaction_type") == "COMMENT")
+        comments = t.interactions_once(col("interaction_type") == "COMMENT",
+                                       ["ticket_id", "interaction_timestamp", "author_type", "message"])
         rollup = rollup.drop("solution_summary").join(
             last_agent_message(comments).withColumnRenamed("latest_agent_message", "solution_summary"),
             "ticket_id", "left")
@@ -204,7 +205,7 @@ def get_company_tickets_summary(t: Tables, company_id: Optional[str] = None) ->
     """All-time ticket summary per company, ticketless companies included."""
     cid = _eq("company_id", company_id)
     tk = t.tickets_once(cid)
-    msgs = t.interactions_once().groupBy("ticket_id").agg(F.count(F.lit(1)).alias("_n"))
+    msgs = t.interactions_once(columns=["ticket_id"]).groupBy("ticket_id").agg(F.count(F.lit(1)).alias("_n"))
     st = col("status")
     per = tk.join(msgs, "ticket_id", "left").groupBy("company_id").agg(
         F.count(F.lit(1)).alias("total_tickets"),
@@ -312,7 +313,8 @@ def get_ticket_full_conversation(t: Tables, ticket_id: Optional[str] = None,
     very long time.
     """
     tid = _eq("ticket_id", ticket_id)
-    msgs = t.interactions_once(tid)
+    msgs = t.interactions_once(tid, ["ticket_id", "interaction_timestamp", "author_type", "author_name", "message",
+                                     "interaction_type"])
     keys = ["ticket_id"]
     if page == "day":
         msgs = msgs.withColumn("page_start", F.to_date("interaction_timestamp"))

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskpulse.functions import vocab as V
-from deskpulse.functions.stats import count_if, pct, ratio
-from deskpulse.sources.tables import KEYS, SUPPORT_TABLES, Tables
+from deskpulse.functions.stats import count_if, mean_double, pct, ratio
+from deskpulse.sources.tables import SUPPORT_TABLES, Tables
 
 col = F.col
 
@@ -34,7 +34,7 @@ def table_counts(t: Tables) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def _orphans(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> Column:
+def _orphans(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFrame:
     vals = child.select(col(fk).alias("_v")).filter(col("_v").isNotNull()).distinct()
     return vals.join(parent.select(col(pk).alias("_v")), "_v", "left_anti").agg(F.count(F.lit(1)).alias("n"))
 
@@ -93,7 +93,7 @@ PROFILED = [("tickets", "status"), ("tickets", "priority"), ("tickets", "categor
 def value_distribution(t: Tables, profiled=PROFILED) -> DataFrame:
     """Count and share of each value of the main categorical columns."""
     frames = {"tickets": t.tickets_once(), "companies": t.companies, "agents": t.agents,
-              "ticket_interactions": t.interactions_once()}
+              "ticket_interactions": t.interactions_once(columns=["author_type"])}
     parts = []
     for table in dict.fromkeys(n for n, _ in profiled):
         cols = [c for n, c in profiled if n == table]
@@ -115,15 +115,15 @@ def dataset_profile(t: Tables) -> DataFrame:
         F.count(F.lit(1)).alias("tickets"),
         count_if(V.is_resolved()).alias("resolved_tickets"),
         F.sum(F.when(V.is_resolved(), col("resolution_time_hours"))).alias("_res_sum"),
-        F.avg(col("csat_score").cast("double")).alias("avg_csat"),
-        F.avg(col("nps_score").cast("double")).alias("avg_nps"),
+        mean_double(col("csat_score")).alias("avg_csat"),
+        mean_double(col("nps_score"), integral=True).alias("avg_nps"),
         count_if(col("sla_breached")).alias("_breached"),
         count_if(col("agent_id").isNotNull()).alias("assigned_tickets"),
         count_if(col("agent_id").isNull()).alias("unassigned_tickets"),
     )
     comp = t.companies.agg(F.count(F.lit(1)).alias("companies"),
                            count_if(col("churn_risk_score") > 0.6).alias("risky_companies"))
-    msgs = (t.interactions_once().join(tk.select("ticket_id"), "ticket_id", "left_semi")
+    msgs = (t.interactions_once(columns=["ticket_id"]).join(tk.select("ticket_id"), "ticket_id", "left_semi")
             .agg(F.count(F.lit(1)).alias("messages")))
     row = a.crossJoin(F.broadcast(comp)).crossJoin(F.broadcast(msgs))
     return row.select(
@@ -146,11 +146,12 @@ def mask_digits(c: Column) -> Column:
 
 
 def mask_email(c: Column) -> Column:
-    """First character of the local part, '***', then '@' and the domain."""
+    """First character of the part before the last '@', '***', then '@' and
+    the rest; a value without '@' becomes '***'."""
     domain = F.substring_index(c, "@", -1)
-    local = F.expr("substring(email, 1, length(email) - length(substring_index(email, '@', -1)) - 1)")
+    first = F.when(F.instr(c, "@") == 1, F.lit("")).otherwise(F.substring(c, 1, 1))
     return F.when(c.isNull(), None).when(F.instr(c, "@") == 0, F.lit("***")).otherwise(
-        F.concat(F.substring(local, 1, 1), F.lit("***@"), domain))
+        F.concat(first, F.lit("***@"), domain))
 
 
 def mask_name(c: Column) -> Column:

@@ -173,7 +173,8 @@ def customer_journey(t: Tables, customer_id: Optional[str] = None) -> DataFrame:
     tickets = tk.select("customer_id", col("created_at").alias("event_time"), F.lit("ticket").alias("event_type"),
                         col("ticket_id").alias("event_id"), "ticket_id", F.lit(None).cast("string").alias("author_type"),
                         col("subject").alias("detail"))
-    msgs = (t.interactions_once().join(tk.select("ticket_id", "customer_id"), "ticket_id")
+    msgs = (t.interactions_once(columns=["ticket_id", "interaction_timestamp", "author_type", "message"])
+            .join(tk.select("ticket_id", "customer_id"), "ticket_id")
             .select("customer_id", col("interaction_timestamp").alias("event_time"),
                     F.lit("message").alias("event_type"), col("interaction_id").alias("event_id"), "ticket_id",
                     "author_type", col("message").alias("detail")))

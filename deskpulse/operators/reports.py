@@ -389,7 +389,8 @@ def message_counts(t: Tables) -> DataFrame:
 
     Partial aggregation keeps a ticket with a very long thread on the map side.
     """
-    return t.interactions_once().groupBy("ticket_id").agg(F.count(F.lit(1)).alias("interaction_count"))
+    return (t.interactions_once(columns=["ticket_id"]).groupBy("ticket_id")
+            .agg(F.count(F.lit(1)).alias("interaction_count")))
 
 
 def interaction_effort(t: Tables, as_of=None, days: int = 30) -> DataFrame:

@@ -9,7 +9,7 @@ de-duplication shuffle is keyed on a near-unique id, so it never skews.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from typing import Optional
+from typing import Optional, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -24,15 +24,22 @@ KEYS = {
 }
 
 
-def once(df: DataFrame, key: str, where: Optional[Column] = None) -> DataFrame:
+def once(df: DataFrame, key: str, where: Optional[Column] = None,
+         columns: Optional[Sequence[str]] = None) -> DataFrame:
     """Rows of ``df`` (optionally filtered) with each ``key`` value once.
 
     Rows equal in ``key`` are copies of one record, so keeping any one of them
     is exact.  Filtering first keeps predicates below the aggregation that
-    implements the de-duplication, where Parquet can use them.
+    implements the de-duplication, where Parquet can use them.  With
+    ``columns`` the rows are projected first and de-duplicated with a hash
+    ``distinct`` (copies stay equal under any projection), which avoids the
+    sort-based aggregation ``dropDuplicates`` needs for string columns.
     """
     if where is not None:
         df = df.filter(where)
+    if columns is not None:
+        cols = list(dict.fromkeys([key, *columns]))
+        return df.select(*cols).distinct()
     return df.dropDuplicates([key])
 
 
@@ -46,11 +53,12 @@ class Tables:
     lexicon: Optional[DataFrame] = None
 
     # De-duplicated views.  Companies and agents hold unique keys.
-    def tickets_once(self, where: Optional[Column] = None) -> DataFrame:
-        return once(self.tickets, "ticket_id", where)
+    def tickets_once(self, where: Optional[Column] = None, columns: Optional[Sequence[str]] = None) -> DataFrame:
+        return once(self.tickets, "ticket_id", where, columns)
 
-    def interactions_once(self, where: Optional[Column] = None) -> DataFrame:
-        return once(self.interactions, "interaction_id", where)
+    def interactions_once(self, where: Optional[Column] = None,
+                          columns: Optional[Sequence[str]] = None) -> DataFrame:
+        return once(self.interactions, "interaction_id", where, columns)
 
     def customers_once(self, where: Optional[Column] = None) -> DataFrame:
         return once(self.customers, "customer_id", where)
