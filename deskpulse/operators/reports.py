@@ -835,3 +835,42 @@ def churn_by_segment(t: Tables) -> DataFrame:
         count_if(col("churn_risk_score") > V.HIGH_RISK).alias("high_risk_count"),
     )
     return g.orderBy(col("avg_risk").desc_nulls_last(), col("segment").asc_nulls_last())
+
+
+def daily_briefing(t: Tables, as_of=None, days: int = 7, k: int = 5) -> DataFrame:
+    """The data behind the daily management briefing, as one nested row.
+
+    ``summary`` holds the weekly-summary metrics; ``top_issues`` the ``k`` most
+    frequent issues of the window; ``riskiest_companies`` the ``k`` ACTIVE
+    companies with the highest churn score; ``busiest_agents`` the ``k`` ACTIVE
+    agents with most active tickets; ``critical_open`` the count of active
+    CRITICAL tickets and ``oldest_critical`` the ``k`` oldest of them.  Every
+    list is a top-k of an aggregate, so the row stays small.
+    """
+    as_of_dt = parse_as_of(as_of)
+    summary = weekly_summary(t, as_of_dt, days).select(F.struct(*SUMMARY_COLUMNS).alias("summary"))
+
+    def top_list(df: DataFrame, order: list[Column], fields: list[str], name: str) -> DataFrame:
+        ranked = df.withColumn("_r", F.row_number().over(Window.orderBy(*order))).filter(col("_r") <= k)
+        arr = ranked.agg(F.sort_array(F.collect_list(F.struct("_r", *fields))).alias("_a"))
+        return arr.select(F.transform("_a", lambda s: F.struct(*[s[c].alias(c) for c in fields])).alias(name))
+
+    issues = top_list(top_issues(t, as_of_dt, days, k=None),
+                      [col("ticket_count").desc(), col("category").asc_nulls_last(), col("subcategory").asc_nulls_last()],
+                      ["category", "subcategory", "ticket_count", "percentage"], "top_issues")
+    risky = top_list(t.companies.filter((col("status") == "ACTIVE") & col("churn_risk_score").isNotNull()),
+                     [col("churn_risk_score").desc(), col("company_id")],
+                     ["company_id", "company_name", "churn_risk_score"], "riskiest_companies")
+    load = t.tickets_once(V.is_active() & col("agent_id").isNotNull()).groupBy("agent_id").agg(
+        F.count(F.lit(1)).alias("active_tickets"))
+    agents = t.agents.filter(col("status") == "ACTIVE").join(load, "agent_id", "left").fillna(0, subset=["active_tickets"])
+    busy = top_list(agents, [col("active_tickets").desc(), col("agent_id")],
+                    ["agent_id", "agent_name", "team", "active_tickets"], "busiest_agents")
+    crit = t.tickets_once(V.is_active() & (col("priority") == "CRITICAL"))
+    crit_n = crit.agg(F.count(F.lit(1)).alias("critical_open"))
+    oldest = top_list(crit.withColumn("hours_open", hours_between(col("created_at"), V.ts(as_of_dt))),
+                      [col("created_at"), col("ticket_id")],
+                      ["ticket_id", "company_id", "created_at", "hours_open", "agent_id"], "oldest_critical")
+    row = one_row(one_row(one_row(one_row(one_row(summary, issues), risky), busy), crit_n), oldest)
+    return row.select(V.ts(as_of_dt).alias("as_of"), "summary", "top_issues", "riskiest_companies",
+                      "busiest_agents", "critical_open", "oldest_critical")

@@ -361,3 +361,6 @@ def dormant_companies(spark, path): return QN.dormant_companies(tables(spark, pa
 def customer_journey(spark, path): return QN.customer_journey(tables(spark, path))
 def screen_companies(spark, path): return QN.screen_companies(tables(spark, path), session_as_of(spark))
 def ticket_breakdown(spark, path): return QN.ticket_breakdown(tables(spark, path), session_as_of(spark))
+
+
+def daily_briefing(spark, path): return R.daily_briefing(tables(spark, path), session_as_of(spark))

@@ -333,3 +333,20 @@ def test_plans_push_filters_and_avoid_cartesian_products(spark, sf001):
     assert "created_at" in text
     phys = jobs.weekly_summary(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(created_at" in phys or "PushedFilters" in phys
+
+
+def test_daily_briefing_lists_are_bounded_and_ordered(spark):
+    rows = [ticket(f"T{i}", status="OPEN", priority="CRITICAL", created=AS_OF - timedelta(hours=i)) for i in range(8)]
+    r = R.daily_briefing(bundle(spark, rows), AS_OF).first()
+    assert r.critical_open == 8
+    assert [x.ticket_id for x in r.oldest_critical] == ["T7", "T6", "T5", "T4", "T3"]
+    assert r.oldest_critical[0].hours_open == 7
+    assert r.summary.total_tickets == 8 and len(r.riskiest_companies) == 1
+
+
+def test_sql_views_answer_lookups(spark):
+    from deskpulse.plans import sql_api
+    b = bundle(spark, [ticket("T1", status="OPEN"), ticket("T2", status="CLOSED", csat=4.5)])
+    sql_api.register(spark, b, AS_OF)
+    r = spark.sql("SELECT total_tickets, open_tickets FROM get_company_tickets_summary WHERE company_id = 'C1'").first()
+    assert (r.total_tickets, r.open_tickets) == (2, 1)
