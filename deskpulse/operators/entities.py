@@ -116,8 +116,8 @@ def get_company_all_tickets(t: Tables, company_id: Optional[str] = None, as_of=N
         rollup = rollup.drop("solution_summary").join(
             last_agent_message(comments).withColumnRenamed("latest_agent_message", "solution_summary"),
             "ticket_id", "left")
-    cust = t.customers_once().select("customer_id", "customer_name", col("email").alias("customer_email"),
-                                     col("role").alias("customer_role"))
+    cust = t.customers_once(columns=["customer_name", "email", "role"]).select(
+        "customer_id", "customer_name", col("email").alias("customer_email"), col("role").alias("customer_role"))
     agents = t.agents.select("agent_id", "agent_name", col("team").alias("agent_team"))
     comp = t.companies.select("company_id", "company_name")
     j = (tk.join(comp, "company_id", "left").join(cust, "customer_id", "left")
@@ -260,8 +260,9 @@ def get_ticket_by_id(t: Tables, ticket_id: Optional[str] = None) -> DataFrame:
     tk = t.tickets_once(tid)
     comp = t.companies.select("company_id", "company_name", col("segment").alias("company_segment"),
                               "company_size", col("status").alias("company_status"), "churn_risk_score")
-    cust = t.customers_once().select("customer_id", "customer_name", col("email").alias("customer_email"),
-                                     col("phone").alias("customer_phone"), col("role").alias("customer_role"))
+    cust = t.customers_once(columns=["customer_name", "email", "phone", "role"]).select(
+        "customer_id", "customer_name", col("email").alias("customer_email"), col("phone").alias("customer_phone"),
+        col("role").alias("customer_role"))
     agents = t.agents.select("agent_id", "agent_name", col("email").alias("agent_email"),
                              col("team").alias("agent_team"), col("specialization").alias("agent_specialization"))
     roll = message_rollup(t, tid)
@@ -329,7 +330,8 @@ def get_ticket_full_conversation(t: Tables, ticket_id: Optional[str] = None,
         "_a", lambda s: F.struct(*[s[c].alias(c) for c in CONVERSATION_FIELDS])).alias("interactions"))
     tk = t.tickets_once(tid)
     comp = t.companies.select("company_id", "company_name", col("segment").alias("company_segment"))
-    cust = t.customers_once().select("customer_id", "customer_name", col("email").alias("customer_email"))
+    cust = t.customers_once(columns=["customer_name", "email"]).select(
+        "customer_id", "customer_name", col("email").alias("customer_email"))
     agents = t.agents.select("agent_id", "agent_name", col("team").alias("agent_team"))
     j = (tk.join(comp, "company_id", "left").join(cust, "customer_id", "left")
          .join(agents, "agent_id", "left").join(conv, "ticket_id", "left"))

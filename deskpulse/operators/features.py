@@ -148,7 +148,7 @@ def interaction_features(t: Tables) -> DataFrame:
 
 
 def customer_features(t: Tables) -> DataFrame:
-    return t.customers_once().groupBy("company_id").agg(
+    return t.customers_once(columns=["company_id", "role"]).groupBy("company_id").agg(
         F.count(F.lit(1)).alias("total_customers"),
         F.count_distinct("role").alias("distinct_customer_roles"),
     ).orderBy("company_id")

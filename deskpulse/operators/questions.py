@@ -142,7 +142,7 @@ def detractors(t: Tables, as_of=None, days: int = 30) -> DataFrame:
         F.count(F.lit(1)).alias("detractor_tickets"),
         F.min("nps_score").alias("min_nps"),
         F.array_sort(F.collect_set("subcategory")).alias("subcategories"))
-    names = t.customers_once().select("customer_id", "customer_name")
+    names = t.customers_once(columns=["customer_name"])
     return g.join(names, "customer_id", "left").select(
         "customer_id", "customer_name", col("_latest.company_id").alias("company_id"), "detractor_tickets",
         "min_nps", "subcategories").orderBy(col("detractor_tickets").desc(), "customer_id")

@@ -209,7 +209,7 @@ def sla_breaches(t: Tables, as_of=None, days: int = 7, k: Optional[int] = None)
     tk = _window(t, as_of, days, extra=V.is_true("sla_breached"))
     out = (
         tk.join(t.companies.select("company_id", "company_name"), "company_id")
-        .join(t.customers_once().select("customer_id", "customer_name"), "customer_id")
+        .join(t.customers_once(columns=["customer_name"]), "customer_id")
         .join(t.agents.select("agent_id", "agent_name"), "agent_id", "left")
         .select("ticket_id", "created_at", "closed_at", "priority", "category", "subject",
                 "resolution_time_hours", "company_name", "customer_name", "agent_name")
@@ -496,7 +496,7 @@ def recent_tickets(t: Tables, k: int = 10, as_of=None, days: Optional[int] = Non
     top = F.broadcast(keys.select("ticket_id"))
     j = (tk.join(top, "ticket_id")
          .join(t.companies.select("company_id", "company_name"), "company_id")
-         .join(t.customers_once().select("customer_id", "customer_name"), "customer_id")
+         .join(t.customers_once(columns=["customer_name"]), "customer_id")
          .join(t.agents.select("agent_id", "agent_name"), "agent_id", "left"))
     return j.select("ticket_id", "created_at", "status", "priority", "category", "subject",
                     "company_name", "customer_name", "agent_name").orderBy(
@@ -517,7 +517,7 @@ def urgent_queue(t: Tables, as_of=None, statuses: Sequence[str] = ("OPEN", "IN_P
     as_of = parse_as_of(as_of)
     tk = t.tickets_once(col("status").isin(*statuses) & col("priority").isin(*priorities))
     j = (tk.join(t.companies.select("company_id", "company_name", "churn_risk_score"), "company_id")
-         .join(t.customers_once().select("customer_id", "customer_name"), "customer_id")
+         .join(t.customers_once(columns=["customer_name"]), "customer_id")
          .join(t.agents.select("agent_id", col("agent_name").alias("_agent")), "agent_id", "left"))
     out = j.select(
         "ticket_id", "created_at", "priority", "category", "subcategory", "subject", "company_name",

@@ -60,8 +60,9 @@ class Tables:
                           columns: Optional[Sequence[str]] = None) -> DataFrame:
         return once(self.interactions, "interaction_id", where, columns)
 
-    def customers_once(self, where: Optional[Column] = None) -> DataFrame:
-        return once(self.customers, "customer_id", where)
+    def customers_once(self, where: Optional[Column] = None,
+                       columns: Optional[Sequence[str]] = None) -> DataFrame:
+        return once(self.customers, "customer_id", where, columns)
 
 
 def read_tables(spark: SparkSession, path: str) -> Tables:
