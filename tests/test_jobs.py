@@ -110,3 +110,42 @@ def test_ticket_conversation_order_and_counts(spark, sf001):
         ts = [m.timestamp for m in r.interactions]
         assert ts == sorted(ts)
     assert conv.count() == t.tickets.select("ticket_id").distinct().count()
+
+
+@pytest.mark.parametrize("table", ["companies", "customers", "agents", "tickets", "ticket_interactions"])
+def test_csv_round_trip_every_table(spark, data_dir, tmp_path, table):
+    from deskpulse.sources import csv_io as CSV
+    from deskpulse.sources.schemas import SCHEMAS
+    src = spark.read.parquet(os.path.join(data_dir, "sf0.001", f"{table}.parquet"))
+    CSV.export_table_csv(src, table, str(tmp_path / table))
+    back = CSV.type_rows(CSV.read_csv(spark, table, str(tmp_path / table)), table).drop("_reason", "source_file")
+    cols = SCHEMAS[table].fieldNames()
+
+    def norm(df):
+        out = []
+        for f in SCHEMAS[table].fields:
+            c = F.col(f.name)
+            if f.dataType.simpleString() == "timestamp":
+                c = F.date_trunc("second", c)
+            elif f.dataType.simpleString() == "string":
+                c = F.when(c != "", c)
+            elif f.dataType.simpleString().startswith("array"):
+                c = F.coalesce(c, F.array().cast("array<string>"))
+            out.append(c.alias(f.name))
+        return df.select(*out)
+
+    a, b = norm(src.select(*cols)), norm(back)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_portuguese_headers_are_renamed(spark, tmp_path):
+    from deskpulse.sources import csv_io as CSV
+    # A made-up company row with Portuguese headers.
+    path = tmp_path / "pt.csv"
+    path.write_text("company_id,company_name,cnpj,segment,company_size,contract_start_date,"
+                    "monthly_transaction_volume,status,churn_risk_score,created_at\n"
+                    "C9,\"Loja, Ltda\",12.345.678/0001-90,RETAIL,SMALL,2024-01-02,1000.50,ACTIVE,0.42,"
+                    "2024-01-02 03:04:05\n", encoding="utf-8")
+    r = CSV.type_rows(CSV.read_csv(spark, "companies", str(path), "pt"), "companies").first()
+    assert r.tax_id == "12.345.678/0001-90" and r.company_name == "Loja, Ltda" and r._reason is None
+    assert str(r.churn_risk_score) == "0.42" and r.contract_start_date.isoformat() == "2024-01-02"
