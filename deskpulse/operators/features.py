@@ -13,12 +13,12 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 from typing import Iterable, Optional, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskpulse.config import parse_as_of
 from deskpulse.functions import vocab as V
-from deskpulse.functions.stats import count_if, mean_double, ratio, round_half_up
+from deskpulse.functions.stats import count_if, mean_double, round_half_up
 from deskpulse.operators.reports import message_counts
 from deskpulse.sources.tables import Tables
 

@@ -7,7 +7,7 @@ Views are named as the tables; as-of 2026-01-15 12:00:00 UTC.
 from __future__ import annotations
 
 from deskpulse.operators.entities_sql import MESSAGES, T30
-from deskpulse.operators.reports_sql import D7, D30, SUMMARY_SELECT, TICKETS, _mean2_dec, _pct, half_up
+from deskpulse.operators.reports_sql import D7, D30, SUMMARY_SELECT, TICKETS, _mean2_dec, half_up
 
 WORKLOAD_BALANCE_SQL = f"""WITH {TICKETS},
 load AS (SELECT agent_id, count(*) AS n FROM tk WHERE status IN ('OPEN', 'IN_PROGRESS') GROUP BY agent_id),

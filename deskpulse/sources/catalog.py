@@ -8,9 +8,9 @@ from __future__ import annotations
 
 import os
 from functools import reduce
-from typing import Optional, Sequence
+from typing import Optional
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskpulse.sources.tables import SUPPORT_TABLES, Tables

@@ -10,8 +10,6 @@ with ``trigger(availableNow=True)`` and returns when the backlog is done.
 from __future__ import annotations
 
 import os
-from typing import Optional
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery

@@ -4,7 +4,6 @@ All names, ids, texts and numbers here are made up for the tests.
 """
 
 import math
-import os
 import random
 import re
 from collections import Counter, defaultdict
