@@ -7,7 +7,7 @@ the last digit.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -59,3 +59,29 @@ def sorted_join(values: Column, sep: str = ", ") -> Column:
     """Distinct non-null values, ascending, joined by ``sep``; NULL if none."""
     arr = F.array_sort(F.collect_set(values))
     return F.when(F.size(arr) > 0, F.array_join(arr, sep))
+
+
+def running_totals(df: DataFrame, order: Column, values: list[str], partitions: int = 0) -> DataFrame:
+    """Add ``cum_<v>`` = sum of ``v`` over all rows up to and including this one
+    in ``order``, without moving all rows into one task.
+
+    Rows are range-partitioned on ``order`` (partition ids follow the order),
+    each partition's totals are summed into a table with one row per
+    partition, and each row adds the offset of the partitions before it to
+    its running sum inside its own partition.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parted = df.repartitionByRange(n, order).withColumn("_pid", F.spark_partition_id())
+    totals = parted.groupBy("_pid").agg(*[F.sum(v).alias(f"_t_{v}") for v in values])
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_pid", *[F.coalesce(F.sum(f"_t_{v}").over(before), F.lit(0)).alias(f"_o_{v}")
+                                      for v in values])
+    inside = Window.partitionBy("_pid").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    out = parted.join(F.broadcast(offsets), "_pid")
+    for v in values:
+        out = out.withColumn(f"cum_{v}", col_sum(v, inside) + F.col(f"_o_{v}"))
+    return out.drop("_pid", *[f"_o_{v}" for v in values])
+
+
+def col_sum(name: str, window) -> Column:
+    return F.sum(name).over(window)

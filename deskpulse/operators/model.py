@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deskpulse.functions import vocab as V
-from deskpulse.functions.stats import count_if
+from deskpulse.functions.stats import count_if, running_totals
 from deskpulse.operators.features import SIMPLE_FEATURES
 
 col = F.col
@@ -241,23 +241,24 @@ def classification_report(scored: DataFrame) -> DataFrame:
 def roc_curve(scored: DataFrame) -> DataFrame:
     """TPR and FPR at every distinct probability, with the area under the curve.
 
-    Counts are aggregated per distinct probability first; the cumulative sums
-    run over that (much smaller) table.  AUC is the Mann-Whitney statistic
-    (ties count one half), which equals the trapezoid area.
+    Counts are aggregated per distinct probability; cumulative counts from the
+    highest threshold down are a distributed running sum.  AUC is the
+    Mann-Whitney statistic (ties count one half), which equals the trapezoid
+    area.
     """
     per = scored.groupBy(col("probability").alias("threshold")).agg(
         count_if(col("label") == 1).alias("pos"), count_if(col("label") == 0).alias("neg"))
-    desc = Window.orderBy(col("threshold").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    alls = Window.partitionBy()
-    r = (per.withColumn("cpos", F.sum("pos").over(desc)).withColumn("cneg", F.sum("neg").over(desc))
-         .withColumn("P", F.sum("pos").over(alls)).withColumn("N", F.sum("neg").over(alls)))
+    totals = per.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
+    r = running_totals(per, col("threshold").desc(), ["pos", "neg"]).crossJoin(F.broadcast(totals))
     # Negatives strictly below this threshold = N − cumulative negatives at or above it.
-    r = r.withColumn("_u", col("pos") * (col("N") - col("cneg")) + col("pos") * col("neg") * 0.5)
-    auc = F.try_divide(F.sum("_u").over(alls), (col("P") * col("N")).cast("double"))
-    return r.select("threshold",
-                    F.try_divide(col("cpos").cast("double"), col("P")).alias("tpr"),
-                    F.try_divide(col("cneg").cast("double"), col("N")).alias("fpr"),
-                    auc.alias("auc")).orderBy(col("threshold").desc())
+    r = r.withColumn("_u", col("pos") * (col("N") - col("cum_neg")) + col("pos") * col("neg") * 0.5)
+    auc = r.agg(F.sum("_u").alias("_u"), F.first("P").alias("P"), F.first("N").alias("N")).select(
+        F.try_divide(col("_u"), (col("P") * col("N")).cast("double")).alias("auc"))
+    return r.crossJoin(F.broadcast(auc)).select(
+        "threshold",
+        F.try_divide(col("cum_pos").cast("double"), col("P")).alias("tpr"),
+        F.try_divide(col("cum_neg").cast("double"), col("N")).alias("fpr"),
+        "auc").orderBy(col("threshold").desc())
 
 
 def risk_dashboard(scored: DataFrame, companies: DataFrame) -> DataFrame:
