@@ -131,8 +131,10 @@ WATCHLIST_COLUMNS = [
 
 
 def churn_watchlist(t: Tables, as_of=None, min_risk: float = 0.5, days: int = 30,
-                    min_tickets: int = 3, keep_above: float = 0.7) -> DataFrame:
-    """ACTIVE companies above ``min_risk`` with their recent ticket pressure.
+                    min_tickets: int = 3, keep_above: float = 0.7, active_only: bool = True) -> DataFrame:
+    """ACTIVE companies (any status with ``active_only=False``) above
+    ``min_risk`` with their recent ticket pressure; kept when they have at
+    least ``min_tickets`` recent tickets or a score above ``keep_above``.
 
     Tickets are aggregated per company first; only the per-company result is
     joined to the companies table.
@@ -147,7 +149,9 @@ def churn_watchlist(t: Tables, as_of=None, min_risk: float = 0.5, days: int = 30
         sorted_join(col("category")).alias("issue_categories"),
         F.max("created_at").alias("last_ticket_date"),
     )
-    comp = t.companies.filter((col("status") == "ACTIVE") & (col("churn_risk_score") > F.lit(min_risk)))
+    comp = t.companies.filter(col("churn_risk_score") > F.lit(min_risk))
+    if active_only:
+        comp = comp.filter(col("status") == "ACTIVE")
     j = comp.join(per_company, "company_id", "left")
     zero = ["total_tickets_30d", "urgent_tickets", "complaints", "sla_breaches"]
     j = j.fillna(0, subset=zero)
@@ -511,8 +515,13 @@ def hours_between(start: Column, end: Column) -> Column:
 
 
 def urgent_queue(t: Tables, as_of=None, statuses: Sequence[str] = ("OPEN", "IN_PROGRESS"),
-                 priorities: Sequence[str] = ("CRITICAL", "HIGH"), k: Optional[int] = None) -> DataFrame:
-    """Active urgent tickets of any age with company risk and assignee."""
+                 priorities: Sequence[str] = ("CRITICAL", "HIGH"), k: Optional[int] = None,
+                 order: str = "severity") -> DataFrame:
+    """Active urgent tickets of any age with company risk and assignee.
+
+    ``order='severity'`` sorts by severity, then oldest first;
+    ``order='risk'`` puts the riskiest accounts first.
+    """
     as_of = parse_as_of(as_of)
     tk = t.tickets_once(col("status").isin(*statuses) & col("priority").isin(*priorities))
     j = (tk.join(t.companies.select("company_id", "company_name", "churn_risk_score"), "company_id")
@@ -523,7 +532,14 @@ def urgent_queue(t: Tables, as_of=None, statuses: Sequence[str] = ("OPEN", "IN_P
         "churn_risk_score", "customer_name",
         F.coalesce(col("_agent"), F.lit(UNASSIGNED)).alias("agent_name"),
         hours_between(col("created_at"), V.ts(as_of)).alias("hours_open"),
-    ).orderBy(V.severity_rank(), col("created_at"), col("ticket_id"))
+    )
+    if order == "risk":
+        out = out.orderBy(col("churn_risk_score").desc_nulls_last(), V.severity_rank(), col("created_at"),
+                          col("ticket_id"))
+    elif order == "severity":
+        out = out.orderBy(V.severity_rank(), col("created_at"), col("ticket_id"))
+    else:
+        raise ValueError("order must be 'severity' or 'risk'")
     return out.limit(k) if k is not None else out
 
 
