@@ -111,3 +111,45 @@ def read_volume_table(spark: SparkSession, table: str) -> DataFrame:
     u = spark.read.parquet(os.path.join(table, "updates"))
     last = u.groupBy("day", "category").agg(F.max_by("ticket_count", "batch_id").alias("ticket_count"))
     return last.orderBy("day", "category")
+
+
+def ingest_csv_stream(spark: SparkSession, table: str, source: str, sink: str, checkpoint: str,
+                      locale: str = "en", files_per_batch: int = 1, drain: bool = True) -> StreamingQuery:
+    """Continuously type new CSV files of a support table into its Parquet table.
+
+    Files are read with the declared all-string layout (no inference) and the
+    ingest typing rules; rows whose required fields do not survive typing go
+    to ``{sink}_quarantine`` with their file and reason.  The file source log
+    in the checkpoint makes a rerun or restart load each file once.  Returns
+    the query writing the accepted rows.
+    """
+    from pyspark.sql import types as T
+
+    from deskpulse.sources.csv_io import type_rows
+    from deskpulse.sources.schemas import LOCALE_COLUMNS, SCHEMAS
+
+    names = SCHEMAS[table].fieldNames()
+    header = {v: k for k, v in LOCALE_COLUMNS[locale].items()}
+    raw_schema = T.StructType([T.StructField(header.get(n, n), T.StringType()) for n in names])
+    raw = (spark.readStream.schema(raw_schema)
+           .options(header=True, multiLine=True, quote='"', escape='"', ignoreLeadingWhiteSpace=False,
+                    ignoreTrailingWhiteSpace=False, emptyValue="", maxFilesPerTrigger=files_per_batch)
+           .csv(source))
+    raw = raw.select(*[col(header.get(n, n)).alias(n) for n in names]).withColumn(
+        "source_file", col("_metadata.file_path"))
+    typed = type_rows(raw, table)
+    # Two file sinks, each with its own checkpoint: the sink's commit log makes
+    # a replayed batch write nothing twice.
+    outputs = [
+        (typed.filter(col("_reason").isNull()).select(*names), sink, os.path.join(checkpoint, "accepted")),
+        (typed.filter(col("_reason").isNotNull()).select("source_file", col("_reason").alias("reason"), *names),
+         sink + "_quarantine", os.path.join(checkpoint, "quarantine")),
+    ]
+    started = []
+    for frame, path, chk in outputs:
+        w = frame.writeStream.format("parquet").option("checkpointLocation", chk).outputMode("append")
+        started.append((w.trigger(availableNow=True) if drain else w).start(path))
+    if drain:
+        for q in started:
+            _wait(q)
+    return started[0]

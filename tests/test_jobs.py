@@ -149,3 +149,18 @@ def test_portuguese_headers_are_renamed(spark, tmp_path):
     r = CSV.type_rows(CSV.read_csv(spark, "companies", str(path), "pt"), "companies").first()
     assert r.tax_id == "12.345.678/0001-90" and r.company_name == "Loja, Ltda" and r._reason is None
     assert str(r.churn_risk_score) == "0.42" and r.contract_start_date.isoformat() == "2024-01-02"
+
+
+def test_csv_stream_ingest_loads_each_file_once(spark, data_dir, tmp_path):
+    from deskpulse.sources import csv_io as CSV
+    from deskpulse.streaming import jobs as ST
+    src = spark.read.parquet(os.path.join(data_dir, "sf0.001", "agents.parquet"))
+    landing = tmp_path / "landing"
+    CSV.export_table_csv(src, "agents", str(landing / "batch1"))
+    sink, chk = str(tmp_path / "agents"), str(tmp_path / "chk")
+    ST.ingest_csv_stream(spark, "agents", str(landing / "*"), sink, chk)
+    ST.ingest_csv_stream(spark, "agents", str(landing / "*"), sink, chk)   # restart: nothing new
+    assert spark.read.parquet(sink).count() == src.count()
+    CSV.export_table_csv(src, "agents", str(landing / "batch2"))
+    ST.ingest_csv_stream(spark, "agents", str(landing / "*"), sink, chk)
+    assert spark.read.parquet(sink).count() == 2 * src.count()
