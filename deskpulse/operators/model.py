@@ -15,14 +15,14 @@ from typing import Sequence
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deskpulse.functions import vocab as V
 from deskpulse.functions.stats import count_if, running_totals
-from deskpulse.operators.features import SIMPLE_FEATURES
+from deskpulse.operators.features import LEAKY, NON_FEATURES, SIMPLE_FEATURES
 
 col = F.col
 
@@ -144,30 +144,72 @@ def _candidates(features: Sequence[str], seed: int) -> list[tuple[str, str, obje
     return out
 
 
+CATEGORICAL = ["segment", "company_size"]
+
+
+def full_inputs(df: DataFrame) -> list[str]:
+    """Numeric model inputs of the full feature table: every numeric column
+    except ids, the label and the score-derived columns."""
+    numeric = ("int", "bigint", "double", "float")
+    return [f.name for f in df.schema.fields
+            if f.name not in NON_FEATURES and f.name not in LEAKY
+            and (f.dataType.simpleString() in numeric or f.dataType.simpleString().startswith("decimal"))]
+
+
+def input_stages(df: DataFrame, preset: str = "simple", features: Sequence[str] = SIMPLE_FEATURES) -> list:
+    """Stages that build the ``features`` vector.
+
+    ``simple``: the given numeric columns as they are.  ``full``: numeric
+    columns of the feature table with missing values imputed by the median,
+    plus one-hot encoded segment and company size.
+    """
+    if preset == "simple":
+        return [VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep")]
+    if preset != "full":
+        raise ValueError("preset must be 'simple' or 'full'")
+    nums = full_inputs(df)
+    imputed = [f"{c}__imp" for c in nums]
+    cats = [c for c in CATEGORICAL if c in df.columns]
+    return [
+        Imputer(inputCols=nums, outputCols=imputed, strategy="median"),
+        StringIndexer(inputCols=cats, outputCols=[f"{c}__idx" for c in cats], handleInvalid="keep"),
+        OneHotEncoder(inputCols=[f"{c}__idx" for c in cats], outputCols=[f"{c}__vec" for c in cats],
+                      handleInvalid="keep"),
+        VectorAssembler(inputCols=imputed + [f"{c}__vec" for c in cats], outputCol="features",
+                        handleInvalid="keep"),
+    ]
+
+
+def _numeric_double(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    return df.select(*[col(c).cast("double").alias(c) if c in cols else col(c) for c in df.columns])
+
+
 def select_churn_model(train: DataFrame, features: Sequence[str] = SIMPLE_FEATURES, max_trials: int = 20,
-                       seed: int = 42) -> tuple[PipelineModel, DataFrame]:
+                       seed: int = 42, preset: str = "simple") -> tuple[PipelineModel, DataFrame]:
     """Fit each candidate on a stratified 80% of ``train`` and rank them by the
     F1 score of the churn class on the other 20%; refit the best on all of
     ``train``.  Returns the best model and the trial table."""
     spark = train.sparkSession
+    if preset == "full":
+        train = _numeric_double(train, full_inputs(train))
     split = stratified_split(train, 0.2, seed + 1)
     # Both sets are reused by every trial, so they are computed once and cached.
     fit_rows = class_weights(split.filter(col("split") == "train").drop("split")).cache()
     val_rows = split.filter(col("split") == "test").drop("split").cache()
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep")
+    stages = input_stages(train, preset, features)
     f1 = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction",
                                            metricName="fMeasureByLabel", metricLabel=1.0)
     trials = []
     best = None
     for i, (algo, params, est) in enumerate(_candidates(features, seed)[:max_trials]):
-        m = Pipeline(stages=[assembler, est]).fit(fit_rows)
+        m = Pipeline(stages=[*stages, est]).fit(fit_rows)
         score = f1.evaluate(m.transform(val_rows))
         trials.append((i + 1, algo, params, float(score)))
         if best is None or score > best[0]:
             best = (score, est)
     fit_rows.unpersist()
     val_rows.unpersist()
-    final = Pipeline(stages=[assembler, best[1]]).fit(class_weights(train))
+    final = Pipeline(stages=[*stages, best[1]]).fit(class_weights(train))
     table = spark.createDataFrame(trials, "trial int, algorithm string, params string, f1_score double")
     table = table.withColumn("rank", F.row_number().over(Window.orderBy(col("f1_score").desc(), col("trial"))))
     return final, table.orderBy("rank")

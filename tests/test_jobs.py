@@ -164,3 +164,13 @@ def test_csv_stream_ingest_loads_each_file_once(spark, data_dir, tmp_path):
     CSV.export_table_csv(src, "agents", str(landing / "batch2"))
     ST.ingest_csv_stream(spark, "agents", str(landing / "*"), sink, chk)
     assert spark.read.parquet(sink).count() == 2 * src.count()
+
+
+def test_full_preset_search_excludes_score_columns(spark, data_dir):
+    t = jobs.tables(spark, os.path.join(data_dir, "sf0.001"))
+    full = FE.training_set_full(FE.company_features(t, "2026-01-15 12:00:00"))
+    inputs = M.full_inputs(full)
+    assert "churn_risk_score" not in inputs and "tickets_churn_risk_tag" not in inputs and "label" not in inputs
+    best, trials = M.select_churn_model(full, max_trials=1, preset="full")
+    assert trials.count() == 1
+    assert best.transform(full).select("prediction").count() == full.count()
