@@ -99,8 +99,15 @@ def forest(features: Sequence[str] = SIMPLE_FEATURES, trees: int = 100, depth: i
 
 def train_churn_model(train: DataFrame, features: Sequence[str] = SIMPLE_FEATURES, trees: int = 100,
                       depth: int = 10, seed: int = 42) -> PipelineModel:
-    """Random forest on the training rows, classes balanced by weight."""
-    return forest(features, trees, depth, seed).fit(class_weights(train))
+    """Random forest on the training rows, classes balanced by weight.
+
+    The weighted input is persisted while MLlib makes its several passes.
+    """
+    data = class_weights(train).persist()
+    try:
+        return forest(features, trees, depth, seed).fit(data)
+    finally:
+        data.unpersist()
 
 
 def probability_of_one(df: DataFrame, out: str = "probability") -> DataFrame:
@@ -209,7 +216,9 @@ def select_churn_model(train: DataFrame, features: Sequence[str] = SIMPLE_FEATUR
             best = (score, est)
     fit_rows.unpersist()
     val_rows.unpersist()
-    final = Pipeline(stages=[*stages, best[1]]).fit(class_weights(train))
+    everything = class_weights(train).persist()
+    final = Pipeline(stages=[*stages, best[1]]).fit(everything)
+    everything.unpersist()
     table = spark.createDataFrame(trials, "trial int, algorithm string, params string, f1_score double")
     table = table.withColumn("rank", F.row_number().over(Window.orderBy(col("f1_score").desc(), col("trial"))))
     return final, table.orderBy("rank")

@@ -197,7 +197,16 @@ def read_features(spark, path):
 # --- churn model --------------------------------------------------------------------------
 
 def _split(spark, path):
-    return M.stratified_split(FE.training_set_simple(tables(spark, path)))
+    """The labelled train/test split, stored as a table under the output root
+    (written once, then read): model passes re-read it instead of
+    recomputing its lineage, and a lost executor only costs a re-read."""
+    target = _store(spark, path, "churn_split")
+    try:
+        return spark.read.parquet(target)
+    except Exception:
+        pass
+    M.stratified_split(FE.training_set_simple(tables(spark, path))).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
 
 
 def stratified_split(spark, path): return _split(spark, path).select("company_id", "label", "split").orderBy("company_id")
