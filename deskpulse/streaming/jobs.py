@@ -74,15 +74,18 @@ def stream_critical_alerts(spark: SparkSession, source: str, companies: DataFram
 def daily_volume_updates(tickets: DataFrame, lateness: str = "48 hours") -> DataFrame:
     """Running (day, category) distinct-ticket counts as an update stream.
 
-    Repeated rows share ``ticket_id`` and ``created_at``, so de-duplicating on
-    both (with the watermark) drops them and lets their state expire; the
-    day windows' state expires once the watermark passes them.
+    Rows arrive in order of their last change, so the watermark is on the
+    change time ``coalesce(updated_at, created_at)``, which is nearly
+    monotone in arrival order; only rows older than the watermark by change
+    time are dropped.  Repeated rows share ``ticket_id`` and change time, so
+    de-duplicating on both removes them and lets that state expire.  The
+    count state has one key per (day, category), a small and slowly growing
+    set.
     """
-    once = (tickets.withWatermark("created_at", lateness)
-            .dropDuplicates(["ticket_id", "created_at"]))
-    return (once.groupBy(F.window("created_at", "1 day").alias("w"), "category")
-            .agg(F.count(F.lit(1)).alias("ticket_count"))
-            .select(F.to_date(col("w.start")).alias("day"), "category", "ticket_count"))
+    ev = tickets.withColumn("_changed", F.coalesce(col("updated_at"), col("created_at")))
+    once = ev.withWatermark("_changed", lateness).dropDuplicates(["ticket_id", "_changed"])
+    return (once.groupBy(F.to_date("created_at").alias("day"), "category")
+            .agg(F.count(F.lit(1)).alias("ticket_count")))
 
 
 def stream_volume_trend(spark: SparkSession, source: str, table: str, checkpoint: str, schema,
