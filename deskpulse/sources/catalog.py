@@ -119,3 +119,23 @@ def publish(df: DataFrame, root: str, name: str, mode: str = "overwrite", stamp=
     target = os.path.join(root, name)
     df.write.mode(mode).parquet(target)
     return df.sparkSession.read.parquet(target)
+
+
+def register_tables(spark, root: str, database: Optional[str] = None) -> list[str]:
+    """Register the stored support tables as external catalog tables.
+
+    Column comments come from the stored field metadata; the personal-data
+    columns are listed in the table property ``pii.columns``.  Returns the
+    qualified table names.
+    """
+    names = []
+    for table in LOAD_ORDER:
+        name = f"{database}.{table}" if database else table
+        if database:
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.catalog.createTable(name, path=os.path.join(root, table), source="parquet")
+        pii = ",".join(PII_COLUMNS.get(table, []))
+        spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('pii.columns' = '{pii}')")
+        names.append(name)
+    return names

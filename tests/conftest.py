@@ -14,6 +14,7 @@ def spark():
     s = (SparkSession.builder.master("local[*]").appName("deskpulse-tests")
          .config("spark.sql.shuffle.partitions", "8").config("spark.ui.enabled", "false")
          .config("spark.ui.showConsoleProgress", "false").config("spark.sql.session.timeZone", "UTC")
+         .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
          .config("deskpulse.output.dir", scratch).getOrCreate())
     s.sparkContext.setLogLevel("ERROR")
     if not s.sparkContext.getCheckpointDir():
