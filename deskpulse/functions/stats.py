@@ -85,3 +85,14 @@ def running_totals(df: DataFrame, order: Column, values: list[str], partitions:
 
 def col_sum(name: str, window) -> Column:
     return F.sum(name).over(window)
+
+
+def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Add the columns of a one-row aggregate to every row of ``df``.
+
+    ``one_row`` becomes a single scalar subquery (a struct of its columns),
+    which Spark evaluates once and inlines; no join is planned.
+    """
+    packed = one_row.select(F.struct(*one_row.columns).alias("_scalars")).scalar()
+    return df.withColumn("_scalars", packed).select(
+        *[F.col(c) for c in df.columns], *[F.col(f"_scalars.`{c}`").alias(c) for c in one_row.columns])

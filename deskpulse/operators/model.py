@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deskpulse.functions import vocab as V
-from deskpulse.functions.stats import count_if, running_totals
+from deskpulse.functions.stats import count_if, running_totals, with_scalars
 from deskpulse.operators.features import LEAKY, NON_FEATURES, SIMPLE_FEATURES
 
 col = F.col
@@ -300,12 +300,12 @@ def roc_curve(scored: DataFrame) -> DataFrame:
     per = scored.groupBy(col("probability").alias("threshold")).agg(
         count_if(col("label") == 1).alias("pos"), count_if(col("label") == 0).alias("neg"))
     totals = per.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
-    r = running_totals(per, col("threshold").desc(), ["pos", "neg"]).crossJoin(F.broadcast(totals))
+    r = with_scalars(running_totals(per, col("threshold").desc(), ["pos", "neg"]), totals)
     # Negatives strictly below this threshold = N − cumulative negatives at or above it.
     r = r.withColumn("_u", col("pos") * (col("N") - col("cum_neg")) + col("pos") * col("neg") * 0.5)
     auc = r.agg(F.sum("_u").alias("_u"), F.first("P").alias("P"), F.first("N").alias("N")).select(
         F.try_divide(col("_u"), (col("P") * col("N")).cast("double")).alias("auc"))
-    return r.crossJoin(F.broadcast(auc)).select(
+    return with_scalars(r, auc).select(
         "threshold",
         F.try_divide(col("cum_pos").cast("double"), col("P")).alias("tpr"),
         F.try_divide(col("cum_neg").cast("double"), col("N")).alias("fpr"),
@@ -331,7 +331,7 @@ def probability_histogram(scored: DataFrame, bins: int = 30) -> DataFrame:
     rng = rng.select("lo", "hi", width.alias("width"))
     b = F.when(col("width") > 0, F.least(F.floor((col("p") - col("lo")) / col("width")) + 1, F.lit(bins))
                ).otherwise(F.lit(1)).cast("int")
-    counts = p.crossJoin(F.broadcast(rng)).groupBy(b.alias("bin")).agg(F.count(F.lit(1)).alias("companies"))
+    counts = with_scalars(p, rng).groupBy(b.alias("bin")).agg(F.count(F.lit(1)).alias("companies"))
     grid = rng.select(F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"), "lo", "width")
     return grid.join(counts, "bin", "left").select(
         "bin", (col("lo") + (col("bin") - 1) * col("width")).alias("bin_start"),
@@ -363,7 +363,7 @@ def model_health(scored: DataFrame, active_companies: DataFrame, drift: DataFram
         F.try_divide(count_if(col("prediction") == col("label")).cast("double"), F.count(F.lit(1))).alias("accuracy"))
     d = drift.agg(F.max("drift").alias("max_drift"))
     age = F.months_between(F.lit(as_of_date), F.lit(trained_on), False)
-    row = ev.crossJoin(F.broadcast(d)).withColumn("model_age_months", age)
+    row = with_scalars(ev, d).withColumn("model_age_months", age)
     reasons = F.array_compact(F.array(
         F.when(col("accuracy") < min_accuracy, F.lit("accuracy")),
         F.when(col("max_drift") > max_drift, F.lit("drift")),

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskpulse.functions import vocab as V
-from deskpulse.functions.stats import count_if, mean_double, pct, ratio
+from deskpulse.functions.stats import count_if, mean_double, pct, ratio, with_scalars
 from deskpulse.sources.tables import SUPPORT_TABLES, Tables
 
 col = F.col
@@ -125,7 +125,7 @@ def dataset_profile(t: Tables) -> DataFrame:
                            count_if(col("churn_risk_score") > 0.6).alias("risky_companies"))
     msgs = (t.interactions_once(columns=["ticket_id"]).join(tk.select("ticket_id"), "ticket_id", "left_semi")
             .agg(F.count(F.lit(1)).alias("messages")))
-    row = a.crossJoin(F.broadcast(comp)).crossJoin(F.broadcast(msgs))
+    row = with_scalars(with_scalars(a, comp), msgs)
     return row.select(
         "tickets", "resolved_tickets",
         F.try_divide(col("_res_sum").cast("double"), col("resolved_tickets").cast("double")).alias("avg_resolution_hours"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from deskpulse.config import parse_as_of
 from deskpulse.functions import vocab as V
-from deskpulse.functions.stats import count_if, mean_double
+from deskpulse.functions.stats import count_if, mean_double, with_scalars
 from deskpulse.operators.reports import SUMMARY_COLUMNS, summary_metrics
 from deskpulse.sources.tables import Tables
 
@@ -93,7 +93,7 @@ def cohort_patterns(t: Tables, cohort: str = "escalated", dims: Sequence[str] =
     g = long.groupBy("dimension", "value").agg(F.count(F.lit(1)).alias("tickets"),
                                                count_if(col("_in")).alias("cohort_tickets"))
     overall = base.agg(F.count(F.lit(1)).alias("_all"), count_if(col("_in")).alias("_in_all"))
-    j = g.crossJoin(F.broadcast(overall))
+    j = with_scalars(g, overall)
     rate = col("cohort_tickets").cast("double") / col("tickets").cast("double")
     overall_rate = col("_in_all").cast("double") / col("_all").cast("double")
     order = F.array_position(F.array(*[F.lit(d) for d in dims]), col("dimension"))

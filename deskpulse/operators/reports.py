@@ -28,6 +28,7 @@ from deskpulse.functions.stats import (
     ratio,
     round_half_up,
     sorted_join,
+    with_scalars,
 )
 from deskpulse.sources.tables import Tables
 
@@ -47,12 +48,9 @@ def _window(t: Tables, as_of, days: Optional[int], instant: bool = False, extra:
 
 
 def one_row(df: DataFrame, other: DataFrame) -> DataFrame:
-    """Attach the columns of a one-row frame to every row of ``df``.
-
-    ``other`` is a global aggregate, so it holds exactly one row; broadcasting
-    it is bounded by construction.
-    """
-    return df.crossJoin(F.broadcast(other))
+    """Attach the columns of a one-row aggregate to every row of ``df``
+    (as a scalar subquery, see :func:`with_scalars`)."""
+    return with_scalars(df, other)
 
 
 # --- weekly summary family -----------------------------------------------------

@@ -13,6 +13,7 @@ from typing import Optional
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deskpulse.functions.stats import with_scalars
 from deskpulse.sources.tables import SUPPORT_TABLES, Tables
 
 col = F.col
@@ -104,7 +105,7 @@ def cluster_tables(t: Tables, root: str, partitions: Optional[int] = None) -> Da
         before = df.agg(F.count(F.lit(1)).alias("rows_before"))
         cols = F.array(*[F.struct(F.lit(c).alias("column_name"), (col("rows_after") - col(f"nn_{c}")).alias("null_count"),
                                   col(f"nd_{c}").alias("approx_distinct")) for c in scalar])
-        rep = stats.crossJoin(before).select(F.lit(name).alias("table_name"), F.lit(", ".join(keys)).alias("cluster_keys"),
+        rep = with_scalars(stats, before).select(F.lit(name).alias("table_name"), F.lit(", ".join(keys)).alias("cluster_keys"),
                                              "rows_before", "rows_after", F.explode(cols).alias("s")).select(
             "table_name", "cluster_keys", "rows_before", "rows_after", "s.*")
         reports.append(rep)
