@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from deskpulse.config import parse_as_of
 from deskpulse.functions import vocab as V
-from deskpulse.functions.stats import count_if, mean_double, with_scalars
+from deskpulse.functions.stats import count_if, mean_double
 from deskpulse.operators.reports import SUMMARY_COLUMNS, summary_metrics
 from deskpulse.sources.tables import Tables
 
@@ -92,8 +92,11 @@ def cohort_patterns(t: Tables, cohort: str = "escalated", dims: Sequence[str] =
     long = base.unpivot(["_in"], list(dims), "dimension", "value")
     g = long.groupBy("dimension", "value").agg(F.count(F.lit(1)).alias("tickets"),
                                                count_if(col("_in")).alias("cohort_tickets"))
-    overall = base.agg(F.count(F.lit(1)).alias("_all"), count_if(col("_in")).alias("_in_all"))
-    j = with_scalars(g, overall)
+    # Each dimension splits all tickets (NULL is a value), so the overall
+    # totals are sums over any one dimension's rows of the small grouped table.
+    per_dim = Window.partitionBy("dimension")
+    j = (g.withColumn("_all", F.sum("tickets").over(per_dim))
+         .withColumn("_in_all", F.sum("cohort_tickets").over(per_dim)))
     rate = col("cohort_tickets").cast("double") / col("tickets").cast("double")
     overall_rate = col("_in_all").cast("double") / col("_all").cast("double")
     order = F.array_position(F.array(*[F.lit(d) for d in dims]), col("dimension"))
