@@ -122,12 +122,14 @@ def publish(df: DataFrame, root: str, name: str, mode: str = "overwrite", stamp=
     return df.sparkSession.read.parquet(target)
 
 
-def register_tables(spark, root: str, database: Optional[str] = None) -> list[str]:
+def register_tables(spark, root: str, database: Optional[str] = None, analyze: bool = False) -> list[str]:
     """Register the stored support tables as external catalog tables.
 
     Column comments come from the stored field metadata; the personal-data
-    columns are listed in the table property ``pii.columns``.  Returns the
-    qualified table names.
+    columns are listed in the table property ``pii.columns``.  With
+    ``analyze`` the catalog also gets row counts and column statistics of the
+    filter columns (for the cost-based optimizer).  Returns the qualified
+    table names.
     """
     names = []
     for table in LOAD_ORDER:
@@ -138,5 +140,7 @@ def register_tables(spark, root: str, database: Optional[str] = None) -> list[st
         spark.catalog.createTable(name, path=os.path.join(root, table), source="parquet")
         pii = ",".join(PII_COLUMNS.get(table, []))
         spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('pii.columns' = '{pii}')")
+        if analyze:
+            spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS FOR COLUMNS {', '.join(CLUSTER_KEYS[table])}")
         names.append(name)
     return names

@@ -180,10 +180,12 @@ def test_registered_tables_carry_comments_and_pii(spark, sf001, tmp_path):
     t = jobs.tables(spark, sf001)
     root = str(tmp_path / "catalog_tables")
     CAT.load_support_tables(t, root)
-    names = CAT.register_tables(spark, root, "support_test")
+    names = CAT.register_tables(spark, root, "support_test", analyze=True)
     assert "support_test.customers" in names
     desc = {r.col_name: r.comment for r in spark.sql("DESCRIBE TABLE support_test.customers").collect()}
     assert desc["email"]
     props = {r.key: r.value for r in spark.sql("SHOW TBLPROPERTIES support_test.customers").collect()}
     assert props["pii.columns"] == "customer_name,email,ssn,birth_date,phone"
     assert spark.table("support_test.tickets").count() == t.tickets.count()
+    stats = spark.sql("DESCRIBE TABLE EXTENDED support_test.tickets created_at").collect()
+    assert any(r.info_name == "distinct_count" for r in stats)
