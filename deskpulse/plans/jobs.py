@@ -9,11 +9,26 @@ DataFrame.  Jobs that store results write under
 
 from __future__ import annotations
 
+import hashlib
+import os
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from deskpulse.config import session_as_of, use_utc
+from deskpulse.config import output_root, session_as_of, use_utc
+from deskpulse.operators import actions as N
+from deskpulse.operators import entities as L
+from deskpulse.operators import features as FE
+from deskpulse.operators import model as M
+from deskpulse.operators import quality as Q
+from deskpulse.operators import questions as QN
 from deskpulse.operators import reports as R
+from deskpulse.operators import text as TX
+from deskpulse.sources import catalog as CAT
+from deskpulse.sources import csv_io as CSV
 from deskpulse.sources.tables import Tables, read_tables
+from deskpulse.streaming import jobs as ST
 
 
 _HANDLES: dict = {}
@@ -85,8 +100,6 @@ def churn_by_segment(spark, path): return _run_static(R.churn_by_segment, spark,
 
 # --- entity lookups (None = every entity) ------------------------------------------
 
-from deskpulse.operators import actions as N
-from deskpulse.operators import entities as L
 
 # Sample arguments used when a lookup job runs without its own: a partial
 # company name and a ticket id; override with the session settings
@@ -127,16 +140,6 @@ def expected_resolution(spark, path): return N.expected_resolution(tables(spark,
 
 # --- features ---------------------------------------------------------------------------
 
-import hashlib
-import os
-from datetime import timedelta
-
-from pyspark.sql import functions as F
-
-from deskpulse.config import output_root
-from deskpulse.operators import features as FE
-from deskpulse.operators import model as M
-
 
 def volume_features(spark, path): return FE.volume_features(tables(spark, path))
 def satisfaction_features(spark, path): return FE.satisfaction_features(tables(spark, path))
@@ -254,12 +257,6 @@ def feature_importance(spark, path): return M.feature_importance(_model(spark, p
 
 # --- text ----------------------------------------------------------------------------
 
-from deskpulse.operators import quality as Q
-from deskpulse.operators import text as TX
-from deskpulse.sources import catalog as CAT
-from deskpulse.sources import csv_io as CSV
-from deskpulse.streaming import jobs as ST
-
 
 def ticket_conversations(spark, path):
     """Build the transcripts and store them as the ``ticket_conversations`` table
@@ -357,8 +354,6 @@ def stream_volume_trend_from(spark, path, source):
 
 # --- analyst questions -------------------------------------------------------------------
 
-from deskpulse.operators import questions as QN
-
 
 def period_comparison(spark, path): return QN.period_comparison(tables(spark, path), session_as_of(spark))
 def emerging_issues(spark, path): return QN.emerging_issues(tables(spark, path), session_as_of(spark))
