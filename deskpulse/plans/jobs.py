@@ -38,7 +38,7 @@ def tables(spark: SparkSession, path: str) -> Tables:
     """Table handles for ``path``, resolved once per session (the files are
     listed and their Parquet footers read when a handle is first made)."""
     use_utc(spark)
-    key = (id(spark), path)
+    key = (spark.sparkContext.applicationId, id(spark), path)
     if key not in _HANDLES:
         _HANDLES[key] = read_tables(spark, path)
     return _HANDLES[key]
