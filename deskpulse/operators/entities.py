@@ -324,8 +324,13 @@ def get_ticket_full_conversation(t: Tables, ticket_id: Optional[str] = None,
         raise ValueError("page must be None or 'day'")
     entry = F.struct(col("interaction_timestamp").alias("timestamp"), col("interaction_id").alias("_id"),
                      "author_type", "author_name", "message", "interaction_type")
-    conv = msgs.groupBy(*keys).agg(F.sort_array(F.collect_list(entry)).alias("_a"),
-                                   F.count(F.lit(1)).alias("interaction_count"))
+    # Sort per (ticket, UTC day) first, so a long thread is ordered by many
+    # tasks; the ticket step only orders its day arrays and concatenates them.
+    by_day = msgs.groupBy(*keys, F.to_date("interaction_timestamp").alias("_day")).agg(
+        F.sort_array(F.collect_list(entry)).alias("_a"), F.count(F.lit(1)).alias("_n"))
+    conv = by_day.groupBy(*keys).agg(
+        F.flatten(F.transform(F.sort_array(F.collect_list(F.struct("_day", "_a"))), lambda d: d["_a"])).alias("_a"),
+        F.sum("_n").alias("interaction_count"))
     conv = conv.select(*keys, "interaction_count", F.transform(
         "_a", lambda s: F.struct(*[s[c].alias(c) for c in CONVERSATION_FIELDS])).alias("interactions"))
     tk = t.tickets_once(tid)
