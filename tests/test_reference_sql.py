@@ -16,22 +16,29 @@ TABLES = ["companies", "customers", "agents", "tickets", "ticket_interactions"]
 UNORDERED = {"table_counts"}
 
 
-@pytest.fixture(scope="module")
-def duck(sf001):
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(sf001, t + '.parquet')}')")
-    return con
+_CONNECTIONS = {}
 
 
+def duck_for(folder):
+    if folder not in _CONNECTIONS:
+        con = duckdb.connect()
+        con.execute("SET TimeZone = 'UTC'")
+        for t in TABLES:
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(folder, t + '.parquet')}')")
+        _CONNECTIONS[folder] = con
+    return _CONNECTIONS[folder]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL))
-def test_matches_reference_sql(spark, sf001, duck, name):
-    got_df = getattr(jobs, name)(spark, sf001)
+def test_matches_reference_sql(spark, data_dir, folder, name):
+    path = os.path.join(data_dir, folder)
+    duck = duck_for(path)
+    got_df = getattr(jobs, name)(spark, path)
     got = [r.asDict() for r in got_df.collect()]
     cur = duck.execute(ORACLE_SQL[name])
     cols = [d[0] for d in cur.description]
     want = [dict(zip(cols, r)) for r in cur.fetchall()]
     assert got_df.columns == cols
-    assert len(got) > 0
+    assert len(got) > 0 or folder == "odd"
     assert_rows_equal(got, want, cols, ordered=name not in UNORDERED)
