@@ -189,3 +189,11 @@ def test_registered_tables_carry_comments_and_pii(spark, sf001, tmp_path):
     assert spark.table("support_test.tickets").count() == t.tickets.count()
     stats = spark.sql("DESCRIBE TABLE EXTENDED support_test.tickets created_at").collect()
     assert any(r.info_name == "distinct_count" for r in stats)
+
+
+def test_churn_forest_separates_held_out_classes(spark, sf001):
+    test = jobs.train_churn_model(spark, sf001)
+    auc = M.roc_curve(test).first().auc
+    assert auc >= 0.70
+    cols = set(test.columns)
+    assert cols == {"company_id", "label", "probability", "prediction"}
