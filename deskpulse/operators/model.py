@@ -200,24 +200,26 @@ def select_churn_model(train: DataFrame, features: Sequence[str] = SIMPLE_FEATUR
     if preset == "full":
         train = _numeric_double(train, full_inputs(train))
     split = stratified_split(train, 0.2, seed + 1)
-    # Both sets are reused by every trial, so they are computed once and cached.
-    fit_rows = class_weights(split.filter(col("split") == "train").drop("split")).cache()
-    val_rows = split.filter(col("split") == "test").drop("split").cache()
-    stages = input_stages(train, preset, features)
+    fit_rows = class_weights(split.filter(col("split") == "train").drop("split")).persist()
+    val_rows = split.filter(col("split") == "test").drop("split")
+    # Preprocessing is fitted once on the fitting rows; every trial then reads
+    # the same cached feature vectors.
+    prep = Pipeline(stages=input_stages(train, preset, features)).fit(fit_rows)
+    fit_vec = prep.transform(fit_rows).select("label", "weight", "features").persist()
+    val_vec = prep.transform(val_rows).select("label", "features").persist()
     f1 = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction",
                                            metricName="fMeasureByLabel", metricLabel=1.0)
     trials = []
     best = None
     for i, (algo, params, est) in enumerate(_candidates(features, seed)[:max_trials]):
-        m = Pipeline(stages=[*stages, est]).fit(fit_rows)
-        score = f1.evaluate(m.transform(val_rows))
+        score = f1.evaluate(est.fit(fit_vec).transform(val_vec))
         trials.append((i + 1, algo, params, float(score)))
         if best is None or score > best[0]:
             best = (score, est)
-    fit_rows.unpersist()
-    val_rows.unpersist()
+    for frame in (fit_rows, fit_vec, val_vec):
+        frame.unpersist()
     everything = class_weights(train).persist()
-    final = Pipeline(stages=[*stages, best[1]]).fit(everything)
+    final = Pipeline(stages=[*input_stages(train, preset, features), best[1]]).fit(everything)
     everything.unpersist()
     table = spark.createDataFrame(trials, "trial int, algorithm string, params string, f1_score double")
     table = table.withColumn("rank", F.row_number().over(Window.orderBy(col("f1_score").desc(), col("trial"))))

@@ -238,8 +238,14 @@ def train_churn_model(spark, path):
 
 
 def select_churn_model(spark, path):
-    train = _split(spark, path).filter(F.col("split") == "train").drop("split")
-    best, trials = M.select_churn_model(train)
+    """Search the model on the full feature table (train split only) and store
+    the best pipeline; returns the ranked trials."""
+    t = tables(spark, path)
+    target = _store(spark, path, "churn_full_split")
+    full = FE.training_set_full(FE.company_features(t, session_as_of(spark)))
+    M.stratified_split(full).write.mode("overwrite").parquet(target)
+    train = spark.read.parquet(target).filter(F.col("split") == "train").drop("split")
+    best, trials = M.select_churn_model(train, preset="full")
     best.write().overwrite().save(_store(spark, path, "models/churn_selected"))
     return trials
 
