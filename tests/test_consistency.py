@@ -6,7 +6,6 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
-import pytest
 
 from deskpulse.functions import vocab as V
 from deskpulse.plans import jobs
