@@ -112,8 +112,14 @@ def trend_value() -> Column:
     return F.when(p > 0, (col("tickets_recent_30") - p).cast("double") / p.cast("double")).otherwise(F.lit(0.0))
 
 
-def _per_company(t: Tables, aggs: list[Column]) -> DataFrame:
-    return t.tickets_once().groupBy("company_id").agg(*aggs)
+# Ticket columns the feature groups read (every fact column but the texts).
+FEATURE_TICKET_COLUMNS = ["company_id", "created_at", "status", "priority", "category", "tags",
+                          "resolution_time_hours", "first_response_time_minutes", "sla_breached", "nps_score",
+                          "csat_score", "sentiment", "escalated", "reopened_count"]
+
+
+def _per_company(t: Tables, aggs: list[Column], columns=None) -> DataFrame:
+    return t.tickets_once(columns=columns).groupBy("company_id").agg(*aggs)
 
 
 def volume_features(t: Tables) -> DataFrame:
@@ -189,7 +195,7 @@ def company_features(t: Tables, as_of=None) -> DataFrame:
     """
     as_of = parse_as_of(as_of)
     aggs = volume_aggs() + satisfaction_aggs() + timing_aggs(as_of) + window_aggs(as_of) + trend_aggs(as_of)
-    tick = _per_company(t, aggs).withColumn("ticket_volume_trend_pct", trend_value())
+    tick = _per_company(t, aggs, FEATURE_TICKET_COLUMNS).withColumn("ticket_volume_trend_pct", trend_value())
     inter = interaction_features(t)
     cust = customer_features(t)
     comp = t.companies.select(*COMPANY_COLUMNS)

@@ -171,7 +171,8 @@ def customer_journey(t: Tables, customer_id: Optional[str] = None) -> DataFrame:
     active day) gives each day's offset.  The gap of a day's first event
     looks back to the last event of the customer's previous active day.
     """
-    tk = t.tickets_once(None if customer_id is None else col("customer_id") == F.lit(customer_id))
+    tk = t.tickets_once(None if customer_id is None else col("customer_id") == F.lit(customer_id),
+                        ["customer_id", "created_at", "subject"])
     tickets = tk.select("customer_id", col("created_at").alias("event_time"), F.lit("ticket").alias("event_type"),
                         col("ticket_id").alias("event_id"), "ticket_id", F.lit(None).cast("string").alias("author_type"),
                         col("subject").alias("detail"))

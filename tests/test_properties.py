@@ -11,6 +11,7 @@ from deskpulse.operators import features as FE
 from deskpulse.operators import reports as R
 from deskpulse.plans import jobs
 from deskpulse.sources.tables import Tables
+from tests.helpers import same
 
 
 def _shuffled(t: Tables, n: int) -> Tables:
@@ -24,9 +25,17 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
     as_of = "2026-01-15 12:00:00"
     for op in (R.weekly_summary, R.churn_watchlist, R.segment_patterns, R.repeat_issues):
         assert op(t, as_of).collect() == op(s, as_of).collect()
-    a = FE.company_features(t, as_of).orderBy("company_id")
-    b = FE.company_features(s, as_of).orderBy("company_id")
-    assert a.collect() == b.collect()
+    a = FE.company_features(t, as_of).orderBy("company_id").collect()
+    b = FE.company_features(s, as_of).orderBy("company_id").collect()
+    assert len(a) == len(b)
+    # Sums of doubles (e.g. a standard deviation) may differ in the last bits
+    # with summation order; every other value must be equal.
+    for x, y in zip(a, b):
+        for k in x.asDict():
+            if isinstance(x[k], float) or isinstance(y[k], float):
+                assert same(x[k], y[k], tol=1e-12), k
+            else:
+                assert x[k] == y[k], k
 
 
 @settings(max_examples=25, deadline=None)
