@@ -35,8 +35,10 @@ from deskpulse.sources.tables import Tables
 col = F.col
 
 
-def _window(t: Tables, as_of, days: Optional[int], instant: bool = False, extra: Optional[Column] = None) -> DataFrame:
-    """Tickets created inside the look-back window, each ticket once."""
+def _window(t: Tables, as_of, days: Optional[int], instant: bool = False, extra: Optional[Column] = None,
+            columns: Optional[Sequence[str]] = None) -> DataFrame:
+    """Tickets created inside the look-back window, each ticket once (projected
+    to ``columns`` when given)."""
     as_of = parse_as_of(as_of)
     cond = None
     if days is not None:
@@ -44,7 +46,7 @@ def _window(t: Tables, as_of, days: Optional[int], instant: bool = False, extra:
         cond = V.since(cut)
     if extra is not None:
         cond = extra if cond is None else (cond & extra)
-    return t.tickets_once(cond)
+    return t.tickets_once(cond, columns)
 
 
 def one_row(df: DataFrame, other: DataFrame) -> DataFrame:
@@ -72,6 +74,10 @@ def summary_metrics() -> list[Column]:
     ]
 
 
+# Ticket columns the summary metrics read.
+SUMMARY_INPUTS = ["status", "priority", "resolution_time_hours", "first_response_time_minutes", "sla_breached",
+                  "csat_score", "nps_score"]
+
 SUMMARY_COLUMNS = [
     "total_tickets", "open_tickets", "in_progress", "closed_tickets", "critical_tickets",
     "high_priority", "avg_resolution_hours", "avg_first_response_minutes", "sla_breaches",
@@ -84,7 +90,7 @@ def weekly_summary(t: Tables, as_of=None, days: int = 7) -> DataFrame:
 
     A global aggregate always yields one row, also for an empty window.
     """
-    return _window(t, as_of, days).agg(*summary_metrics())
+    return _window(t, as_of, days, columns=SUMMARY_INPUTS).agg(*summary_metrics())
 
 
 def top_issues(t: Tables, as_of=None, days: int = 7, k: Optional[int] = 10) -> DataFrame:
@@ -642,7 +648,9 @@ def company_rollup(t: Tables, as_of=None, days: int = 30) -> DataFrame:
     """
     as_of = parse_as_of(as_of)
     recent = V.since(V.day_cutoff(as_of, days))
-    return t.tickets_once().groupBy("company_id").agg(
+    cols = ["company_id", "created_at", "status", "category", "sla_breached", "resolution_time_hours",
+            "first_response_time_minutes", "nps_score", "csat_score"]
+    return t.tickets_once(columns=cols).groupBy("company_id").agg(
         F.count(F.lit(1)).alias("total_tickets"),
         count_if(col("status") == "OPEN").alias("open_tickets"),
         count_if(col("status") == "CLOSED").alias("closed_tickets"),
