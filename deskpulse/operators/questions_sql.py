@@ -231,6 +231,31 @@ NULL_REPORT_SQL = """WITH c AS (UNPIVOT (SELECT
 SELECT column_name, null_count, """ + half_up("100 * null_count", "(SELECT count(*) FROM tickets)", 1, 2) + """ AS null_pct
 FROM c WHERE null_count > 0 ORDER BY null_count DESC, column_name LIMIT 10"""
 
+REOPENED_TICKETS_SQL = f"""WITH tk AS (SELECT DISTINCT ticket_id, subject, category, subcategory, reopened_count,
+                 agent_id, company_id, created_at AT TIME ZONE 'UTC' AS created_at, status FROM tickets)
+SELECT t.ticket_id, t.subject, t.category, t.subcategory, t.reopened_count, a.agent_name, c.company_name,
+  t.created_at, t.status
+FROM tk t JOIN companies c ON c.company_id = t.company_id LEFT JOIN agents a ON a.agent_id = t.agent_id
+WHERE t.reopened_count >= 1 AND t.created_at >= {D30}
+ORDER BY t.reopened_count DESC, t.created_at DESC, t.ticket_id"""
+
+VALUE_DISTRIBUTION_SQL = """WITH tk AS (SELECT DISTINCT ticket_id, status, priority, category, channel, sentiment FROM tickets),
+msg AS (SELECT DISTINCT interaction_id, author_type FROM ticket_interactions),
+long AS (
+  SELECT 'tickets' AS table_name, 'status' AS column_name, status AS value FROM tk
+  UNION ALL SELECT 'tickets', 'priority', priority FROM tk
+  UNION ALL SELECT 'tickets', 'category', category FROM tk
+  UNION ALL SELECT 'tickets', 'channel', channel FROM tk
+  UNION ALL SELECT 'tickets', 'sentiment', sentiment FROM tk
+  UNION ALL SELECT 'companies', 'segment', segment FROM companies
+  UNION ALL SELECT 'companies', 'status', status FROM companies
+  UNION ALL SELECT 'agents', 'team', team FROM agents
+  UNION ALL SELECT 'ticket_interactions', 'author_type', author_type FROM msg),
+g AS (SELECT table_name, column_name, value, count(*) AS row_count FROM long GROUP BY 1, 2, 3)
+SELECT table_name, column_name, value, row_count,
+  """ + half_up("100 * row_count", "sum(row_count) OVER (PARTITION BY table_name, column_name)", 1, 2) + """ AS percentage
+FROM g ORDER BY table_name, column_name, row_count DESC, value NULLS LAST"""
+
 ORACLE_SQL = {
     "workload_balance": WORKLOAD_BALANCE_SQL,
     "training_gaps": TRAINING_GAPS_SQL,
@@ -249,4 +274,6 @@ ORACLE_SQL = {
     "best_agents": BEST_AGENTS_SQL,
     "feature_drift": FEATURE_DRIFT_SQL,
     "null_report": NULL_REPORT_SQL,
+    "reopened_tickets": REOPENED_TICKETS_SQL,
+    "value_distribution": VALUE_DISTRIBUTION_SQL,
 }
