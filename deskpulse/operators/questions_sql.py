@@ -6,7 +6,7 @@ Views are named as the tables; as-of 2026-01-15 12:00:00 UTC.
 
 from __future__ import annotations
 
-from deskpulse.operators.entities_sql import MESSAGES, T30
+from deskpulse.operators.entities_sql import GET_COMPANY_TICKETS_SUMMARY_SQL, MESSAGES, T30
 from deskpulse.operators.reports_sql import D7, D30, SUMMARY_SELECT, TICKETS, _mean2_dec, half_up
 
 WORKLOAD_BALANCE_SQL = f"""WITH {TICKETS},
@@ -256,6 +256,24 @@ SELECT table_name, column_name, value, row_count,
   """ + half_up("100 * row_count", "sum(row_count) OVER (PARTITION BY table_name, column_name)", 1, 2) + """ AS percentage
 FROM g ORDER BY table_name, column_name, row_count DESC, value NULLS LAST"""
 
+COMPANY_OVERVIEW_BY_NAME_SQL = f"""SELECT * FROM ({GET_COMPANY_TICKETS_SUMMARY_SQL}) s
+WHERE s.company_id = (SELECT company_id FROM companies WHERE lower(company_name) LIKE '%' || lower('market') || '%'
+                      ORDER BY company_name, company_id LIMIT 1)"""
+
+RECOMMEND_FOR_QUEUE_SQL = f"""WITH {TICKETS}, {MESSAGES},
+src AS (SELECT ticket_id AS source_ticket_id, category, subcategory FROM tk
+        WHERE status = 'OPEN' AND priority IN ('HIGH', 'CRITICAL') AND subcategory IS NOT NULL),
+cand AS (SELECT *, row_number() OVER (PARTITION BY category, subcategory
+                  ORDER BY csat_score DESC, resolution_time_hours ASC NULLS LAST, ticket_id) AS k
+         FROM tk WHERE status IN ('RESOLVED', 'CLOSED') AND csat_score >= 4 AND subcategory IS NOT NULL),
+ans AS (SELECT ticket_id, arg_max(message, (interaction_timestamp, interaction_id)) AS m FROM msg
+        WHERE author_type = 'AGENT' GROUP BY ticket_id)
+SELECT s.source_ticket_id, CAST(c.k AS INTEGER) AS rank, c.ticket_id AS similar_ticket_id, c.csat_score,
+  c.resolution_time_hours, a.agent_name, ans.m AS latest_agent_message
+FROM src s JOIN cand c ON c.category = s.category AND c.subcategory = s.subcategory AND c.k <= 3
+LEFT JOIN agents a ON a.agent_id = c.agent_id LEFT JOIN ans ON ans.ticket_id = c.ticket_id
+ORDER BY s.source_ticket_id, rank"""
+
 ORACLE_SQL = {
     "workload_balance": WORKLOAD_BALANCE_SQL,
     "training_gaps": TRAINING_GAPS_SQL,
@@ -276,4 +294,6 @@ ORACLE_SQL = {
     "null_report": NULL_REPORT_SQL,
     "reopened_tickets": REOPENED_TICKETS_SQL,
     "value_distribution": VALUE_DISTRIBUTION_SQL,
+    "company_overview_by_name": COMPANY_OVERVIEW_BY_NAME_SQL,
+    "recommend_for_queue": RECOMMEND_FOR_QUEUE_SQL,
 }
