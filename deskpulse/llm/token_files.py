@@ -32,6 +32,8 @@ from tokenizers import Tokenizer
 
 from deskpulse.llm.shared import Memo
 
+#: Words remembered per Python worker (about 200 bytes each, and as many from before).
+MEMO_WORDS = 800_000
 #: A space that belongs to the word after it; no token reaches over its left side.
 WORD_START = re.compile(r" (?=\S)")
 LOOSE_SPACE = re.compile(r" (?!\S)")
@@ -47,12 +49,13 @@ class ByteEncoder:
 
     def __init__(self, model: bytes):
         self.library = Tokenizer.from_buffer(model)
-        self.words = Memo(self.encode_word)
+        self.words = Memo(self.encode_word, MEMO_WORDS)
         self.texts = Memo(self.encode_text, 10_000)
         self.special = [t.content for t in self.library.get_added_tokens_decoder().values()]
 
     def encode_text(self, text: str) -> bytes:
-        return np.array(self.library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        ids = self.library.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode_word(self, rest: str) -> bytes:
         """Packed ids of a space and the word after it."""
