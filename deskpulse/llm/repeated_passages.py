@@ -56,9 +56,10 @@ class Bytes:
 
 def window_anchors(own: Bytes, n: int) -> np.ndarray:
     """Place of the least-hashed short string (the first of several) in every window."""
-    places = np.arange(n - ANCHOR + 1)
-    width = LENGTH - ANCHOR + 1
-    keys = own.hash(places, places + ANCHOR) >> np.uint64(32) << np.uint64(32) | places.astype(np.uint64)
+    count, width = n - ANCHOR + 1, LENGTH - ANCHOR + 1
+    keys = (own.sums[ANCHOR - 7:ANCHOR - 7 + count] - own.sums[:count]) * own.powers[1][:count]
+    # the low half of a product mixes worst, so the place takes it over
+    keys = (keys ^ (keys >> np.uint64(29))) * GOLDEN & np.uint64(0xFFFFFFFF00000000) | np.arange(count, dtype=np.uint64)
     padded = np.full(-(-len(keys) // width) * width, np.iinfo(np.uint64).max, np.uint64)
     padded[:len(keys)] = keys
     blocks = padded.reshape(-1, width)
@@ -69,14 +70,19 @@ def window_anchors(own: Bytes, n: int) -> np.ndarray:
 
 
 def run_rows(row: int, own: Bytes, anchor: np.ndarray, first: np.ndarray, last: np.ndarray,
-             core: np.ndarray) -> pd.DataFrame:
-    """Rows of runs of windows; a run's hash covers its bytes and its place by the anchor."""
+             core: np.ndarray) -> list[np.ndarray]:
+    """Columns of runs of windows; a run's hash covers its bytes and its place by the anchor."""
     whole = mix(own.hash(first, last + LENGTH) + (anchor - first).astype(np.uint64) * GOLDEN)
-    return pd.DataFrame({"row": row, "anchor": anchor, "first": first, "last": last,
-                         "core": core.view(np.int64), "whole": whole.view(np.int64)})
+    return [np.full(len(first), row), anchor, first, last, core.view(np.int64), whole.view(np.int64)]
 
 
-def first_runs(row: int, text: str | None) -> pd.DataFrame | None:
+def as_frame(parts: list[list[np.ndarray]]) -> pd.DataFrame:
+    """The runs of several texts as one table."""
+    columns = [np.concatenate(column) for column in zip(*parts, strict=True)]
+    return pd.DataFrame(dict(zip(["row", "anchor", "first", "last", "core", "whole"], columns, strict=True)))
+
+
+def first_runs(row: int, text: str | None) -> list[np.ndarray] | None:
     """All windows of a text in runs that share an anchor."""
     data = (text or "").encode()
     if len(data) < LENGTH:
@@ -89,7 +95,7 @@ def first_runs(row: int, text: str | None) -> pd.DataFrame | None:
     return run_rows(row, own, anchor, first, last, own.hash(anchor, anchor + ANCHOR))
 
 
-def shorter_runs(row: int, text: str, runs: list, width: int) -> pd.DataFrame:
+def shorter_runs(row: int, text: str, runs: list, width: int) -> list[np.ndarray]:
     """Runs cut where their distance from the anchor is a multiple of the width."""
     own = Bytes(text.encode())
     anchor, first, last = (np.array([run[c] for run in runs], np.int64) for c in ("anchor", "first", "last"))
@@ -127,17 +133,18 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     and `text`."""
     def start(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for row, text in zip(batch["row"], batch["text"], strict=True):
-                if (runs := first_runs(row, text)) is not None:
-                    yield runs
+            parts = [first_runs(row, text) for row, text in zip(batch["row"], batch["text"], strict=True)]
+            if parts := [part for part in parts if part is not None]:
+                yield as_frame(parts)
 
     found = [decided(stored(docs.mapInPandas(start, RUNS), "first-runs"))]
     texts = docs
     for width in STEPS:
         def cut(batches: Iterator[pd.DataFrame], width: int = width) -> Iterator[pd.DataFrame]:
             for batch in batches:
-                for row, text, runs in zip(batch["row"], batch["text"], batch["runs"], strict=True):
-                    yield shorter_runs(row, text, runs, width)
+                columns = batch["row"], batch["text"], batch["runs"]
+                if parts := [shorter_runs(row, text, runs, width) for row, text, runs in zip(*columns, strict=True)]:
+                    yield as_frame(parts)
 
         texts = stored(texts.select("row", "text").join(open_runs(found[-1]), "row").dropDuplicates(["row"]), "open-texts")
         found.append(decided(stored(texts.mapInPandas(cut, RUNS), "shorter-runs")))
