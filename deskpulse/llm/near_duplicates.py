@@ -33,8 +33,9 @@ WORDS, SIMILARITY = 5, 0.8
 #: A pair at the threshold shares one of 30 bands of 7 slots with a chance of 99.9 %.
 BANDS, SLOTS = 30, 7
 SIZE = BANDS * SLOTS
-#: Pivots of a bucket in the first round, and how many times as many each next round has.
-PIVOTS = 8
+#: The first round pairs the texts of these bands with one pivot a bucket, which links most
+#: copies of large groups; then buckets have so many pivots, and so many times more each round.
+FIRST_BANDS, PIVOTS = 4, 8
 GOLDEN, ODD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 
 word_hashes = Memo(lambda word: int.from_bytes(blake2b(word.encode(), digest_size=8).digest(), "little"))
@@ -47,9 +48,8 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def shingles(text: str | None) -> np.ndarray:
+def shingles(words: list[str]) -> np.ndarray:
     """Hashes of all runs of five words; of all words if there are fewer."""
-    words = (text or "").lower().split()
     own = np.fromiter(map(word_hashes.__getitem__, words), np.uint64, len(words))
     runs = np.zeros(max(len(own) - WORDS + 1, min(len(own), 1)), np.uint64)
     for k in range(min(WORDS, len(own))):
@@ -83,7 +83,7 @@ def sketch(text: str | None) -> tuple[bytes | None, int, np.ndarray | None]:
     if not words:
         return None, 0, None
     digest = blake2b(" ".join(words).encode(), digest_size=16).digest()
-    runs, counts = np.unique(shingles(text), return_counts=True)
+    runs, counts = np.unique(shingles(words), return_counts=True)
     if len(words) <= WORDS:
         return digest, len(runs), None
     bands = np.arange(1, BANDS + 1, dtype=np.uint64)
@@ -94,7 +94,7 @@ def sketch(text: str | None) -> tuple[bytes | None, int, np.ndarray | None]:
 
 @lru_cache(maxsize=64)
 def run_set(text: str) -> np.ndarray:
-    return np.unique(shingles(text))
+    return np.unique(shingles(text.lower().split()))
 
 
 def jaccard(a: str, b: str) -> float:
@@ -143,33 +143,39 @@ def row_id(doc_id: str, text: str) -> Column:
     return F.xxhash64(doc_id, text)
 
 
-def find_links(docs: DataFrame, texts: DataFrame) -> DataFrame | None:
-    """Links (`a`, `b`) between different texts (`id`, `runs`, `bands`)."""
+def link_texts(docs: DataFrame, texts: DataFrame) -> DataFrame | None:
+    """Classes (`id`, `label`) of linked texts (`id`, `runs`, `bands`); None if no two share a band."""
     @F.pandas_udf("double")
     def similarity(a: pd.Series, b: pd.Series) -> pd.Series:
         return pd.Series([jaccard(x, y) for x, y in zip(a, b, strict=True)], dtype="float64")
 
-    members = texts.select("id", "runs", F.explode("bands").alias("bucket"))
+    members = texts.select("id", "runs", F.posexplode("bands").alias("band", "bucket"))
     sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1")
     shared = members.join(sizes, "bucket")
     central = shared.groupBy("id").agg(F.sum("size").alias("central"))
     shared = stored(shared.join(central, "id"), "buckets")
     whole = stored(docs.join(shared.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]), "texts")
-    largest = shared.agg(F.max("size")).first()[0] or 0
-    links, known, tried, pivots = None, None, 0, PIVOTS
-    while tried < largest:
-        pairs = (candidates(shared, known, tried, pivots)
-                 .join(whole.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
+    largest = shared.agg(F.max("size")).first()[0]
+    if largest is None:
+        return None
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        pairs = (pairs.join(whole.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
                  .join(whole.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b"))
-        found = stored(pairs.filter(similarity("text_a", "text_b") >= SIMILARITY).select("a", "b"), "links")
-        if links is None or not found.isEmpty():
-            links = found if links is None else links.union(found)
+        return stored(pairs.filter(similarity("text_a", "text_b") >= SIMILARITY).select("a", "b"), "links")
+
+    links = linked(candidates(shared.filter(F.col("band") < FIRST_BANDS), None, 0, 1))
+    known, tried, pivots = components(links), 0, PIVOTS
+    while tried < largest:
+        found = linked(candidates(shared, known, tried, pivots))
+        if not found.isEmpty():
+            links = links.union(found)
             known = components(links)
         # buckets whose members are all of one class need no more pivots
-        open_sizes = (shared.filter(F.col("size") > pivots).join(known, "id", "left").groupBy("bucket", "size")
-                      .agg(F.min(F.coalesce("label", "id")).alias("low"), F.max(F.coalesce("label", "id")).alias("high"))
-                      .filter("low < high"))
-        largest = open_sizes.agg(F.max("size")).first()[0] or 0
+        label = F.coalesce("label", "id")
+        still_open = (shared.filter(F.col("size") > pivots).join(known, "id", "left").groupBy("bucket", "size")
+                      .agg(F.min(label).alias("low"), F.max(label).alias("high")).filter("low < high"))
+        largest = still_open.agg(F.max("size")).first()[0] or 0
         tried, pivots = pivots, pivots * PIVOTS
     return known
 
@@ -188,7 +194,7 @@ def find_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     texts = stored(rows.groupBy("digest").agg(F.min(F.struct("doc", "id")).alias("least"), F.first("runs").alias("runs"),
                                               F.first("bands").alias("bands")), "classes")
     texts = texts.withColumn("id", F.col("least.id"))
-    known = find_links(own.select("id", "text"), texts.filter("bands is not null"))
+    known = link_texts(own.select("id", "text"), texts.filter("bands is not null"))
     texts = texts.select("digest", "least", "id") if known is None else (
         texts.select("digest", "least", "id").join(known, "id", "left"))
     texts = texts.withColumn("label", F.coalesce("label", "id") if known is not None else F.col("id"))
