@@ -115,17 +115,18 @@ def neighbours(keys: DataFrame) -> DataFrame:
 
 
 def splice_next(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Edited copies: `doc_id`, `text`, `next_text_start` (as many characters of the next
-    document as half of this one has) and `next_fingerprint`. Rows that repeat an id and
-    its text are one document here, and each gets the same result."""
+    """Each document with the start of the next one, as many characters as half of its own:
+    `doc_id`, `text`, `next_text_start`, `key` and `next_key` (which name the two documents).
+    Rows that repeat an id and its text are one document, and each gets the same result."""
     own = docs.select(F.coalesce(F.col(doc_id).cast("long"), F.lit(NO_ID)).alias("id"),
                       F.coalesce(F.col(text), F.lit("")).alias("text"))
     own = own.withColumn("whole", F.xxhash64("text"))
     links = neighbours(own.select("id", "whole", F.char_length("text").alias("n")))
     heads = (own.join(links, ["id", "whole"])
-             .select("to_id", "to_whole", F.substring("text", F.lit(1), F.floor(F.col("to_n") / 2).cast("int")).alias("head"),
-                     fingerprint("text").alias("next"))
+             .select("to_id", "to_whole", F.struct("id", "whole").alias("next_key"),
+                     F.substring("text", F.lit(1), F.floor(F.col("to_n") / 2).cast("int")).alias("head"))
              .groupBy(F.col("to_id").alias("id"), F.col("to_whole").alias("whole"))
-             .agg(F.first("head").alias("next_text_start"), F.first("next").alias("next_fingerprint")))
+             .agg(F.first("head").alias("next_text_start"), F.first("next_key").alias("next_key")))
     return own.join(heads, ["id", "whole"]).select(
-        F.when(F.col("id") != NO_ID, F.col("id")).alias("doc_id"), "text", "next_text_start", "next_fingerprint")
+        F.when(F.col("id") != NO_ID, F.col("id")).alias("doc_id"), "text", "next_text_start",
+        F.struct("id", "whole").alias("key"), "next_key")

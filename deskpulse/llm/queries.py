@@ -18,7 +18,7 @@ from deskpulse.llm import (
     secrets,
     token_files,
 )
-from deskpulse.llm.shared import new_folder, read_model
+from deskpulse.llm.shared import new_folder, read_model, stored
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,12 +77,15 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     n = F.char_length("text").cast("long")
     edited = F.concat(F.substring("text", F.lit(1), (n - F.floor(n / 2)).cast("int")), "next_text_start")
     found = (fingerprint.splice_next(documents(spark, folder)).withColumn("edited", edited)
-             .withColumns({"own": fingerprint.fingerprint("text"), "other": fingerprint.fingerprint("edited")}))
-    return found.select("doc_id", n.alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
-                        fingerprint.as_text("own").alias("fingerprint"),
-                        fingerprint.as_text("other").alias("edited_fingerprint"),
-                        fingerprint.likeness("own", "other").alias("near_edited"),
-                        fingerprint.likeness("own", "next_fingerprint").alias("near_next"))
+             .select("doc_id", "key", "next_key", n.alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
+                     fingerprint.fingerprint("text").alias("own"), fingerprint.fingerprint("edited").alias("other")))
+    found = stored(found, "fingerprints")
+    after = found.groupBy(F.col("key").alias("next_key")).agg(F.first("own").alias("next"))
+    return found.join(after, "next_key").select(
+        "doc_id", "n_chars", "edited_sha256", fingerprint.as_text("own").alias("fingerprint"),
+        fingerprint.as_text("other").alias("edited_fingerprint"),
+        fingerprint.likeness("own", "other").alias("near_edited"),
+        fingerprint.likeness("own", "next").alias("near_next"))
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
