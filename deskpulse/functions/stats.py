@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from deskpulse.config import ensure_checkpoint_dir
+
 
 def count_if(cond: Column) -> Column:
     """Rows where ``cond`` is TRUE (NULL counts as false); 0 on empty input."""
@@ -71,7 +73,10 @@ def running_totals(df: DataFrame, order: Column, values: list[str], partitions:
     its running sum inside its own partition.
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    parted = df.repartitionByRange(n, order).withColumn("_pid", F.spark_partition_id())
+    # Both uses below must see the same partitions, and each evaluation samples
+    # its own range boundaries, so the partitioned rows are stored first.
+    ensure_checkpoint_dir(df.sparkSession)
+    parted = df.repartitionByRange(n, order).withColumn("_pid", F.spark_partition_id()).checkpoint()
     totals = parted.groupBy("_pid").agg(*[F.sum(v).alias(f"_t_{v}") for v in values])
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("_pid", *[F.coalesce(F.sum(f"_t_{v}").over(before), F.lit(0)).alias(f"_o_{v}")

@@ -139,7 +139,7 @@ def get_company_all_tickets(t: Tables, company_id: Optional[str] = None, as_of=N
         (V.is_active() & (col("priority") == "CRITICAL")).alias("is_critical_open"),
         F.datediff(F.to_date(end), F.to_date("created_at")).alias("days_open"),
         F.coalesce(col("created_at") > col("_first_at"), F.lit(False)).alias("is_repeat_issue"),
-    ).orderBy(col("created_at").desc(), col("ticket_id"))
+    )
 
 
 def get_company_info(t: Tables, company_id: Optional[str] = None, as_of=None, days: int = 30) -> DataFrame:
@@ -347,7 +347,7 @@ def get_ticket_full_conversation(t: Tables, ticket_id: Optional[str] = None,
         "status", "priority", "category", "subcategory", "channel", "subject", "description",
         "resolution_time_hours", "csat_score", "nps_score", "sentiment", *extra,
         F.coalesce(col("interaction_count"), F.lit(0)).alias("interaction_count"), "interactions",
-    ).orderBy("ticket_id", *extra)
+    )
 
 
 # --- customers and agents -------------------------------------------------------------

@@ -10,6 +10,7 @@ that went quiet in the last 30 days still keeps its 60- and 90-day values.
 
 from __future__ import annotations
 
+from calendar import monthrange
 from datetime import datetime, timedelta
 from typing import Iterable, Optional, Sequence
 
@@ -189,11 +190,15 @@ def company_features(t: Tables, as_of=None) -> DataFrame:
     """One row per company: attributes, every feature group, seven ratios and
     the snapshot time ``feature_timestamp``.
 
+    Only companies, customers, tickets and messages that existed at ``as_of``
+    count; a ticket's status, ratings and tags are those it has today.
+
     Ratios are 0 unless their denominator is positive: CLOSED, breach,
     complaint, urgent and negative shares of all tickets (0–1), tickets per
     day as a customer and tickets per customer.
     """
     as_of = parse_as_of(as_of)
+    t = t.created_by(V.ts(as_of))
     aggs = volume_aggs() + satisfaction_aggs() + timing_aggs(as_of) + window_aggs(as_of) + trend_aggs(as_of)
     tick = _per_company(t, aggs, FEATURE_TICKET_COLUMNS).withColumn("ticket_volume_trend_pct", trend_value())
     inter = interaction_features(t)
@@ -388,7 +393,7 @@ def feature_drift(t: Tables, as_of=None, baseline_as_of=None, days: int = 30, th
     a_date = as_of.replace(hour=0, minute=0, second=0, microsecond=0)
     if baseline_as_of is None:
         y, m = (a_date.year, a_date.month - 1) if a_date.month > 1 else (a_date.year - 1, 12)
-        b_date = a_date.replace(year=y, month=m)
+        b_date = a_date.replace(year=y, month=m, day=min(a_date.day, monthrange(y, m)[1]))
     else:
         b_date = parse_as_of(baseline_as_of).replace(hour=0, minute=0, second=0, microsecond=0)
     tk = t.tickets_once()

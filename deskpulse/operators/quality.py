@@ -149,7 +149,7 @@ def mask_email(c: Column) -> Column:
     """First character of the part before the last '@', '***', then '@' and
     the rest; a value without '@' becomes '***'."""
     domain = F.substring_index(c, "@", -1)
-    first = F.when(F.instr(c, "@") == 1, F.lit("")).otherwise(F.substring(c, 1, 1))
+    first = F.left(F.left(c, F.length(c) - F.length(domain) - 1), F.lit(1))
     return F.when(c.isNull(), None).when(F.instr(c, "@") == 0, F.lit("***")).otherwise(
         F.concat(first, F.lit("***@"), domain))
 

@@ -27,21 +27,14 @@ from deskpulse.operators import reports as R
 from deskpulse.operators import text as TX
 from deskpulse.sources import catalog as CAT
 from deskpulse.sources import csv_io as CSV
-from deskpulse.sources.tables import Tables, read_tables
+from deskpulse.sources.tables import Tables, read_if_stored, read_tables
 from deskpulse.streaming import jobs as ST
 
 
-_HANDLES: dict = {}
-
-
 def tables(spark: SparkSession, path: str) -> Tables:
-    """Table handles for ``path``, resolved once per session (the files are
-    listed and their Parquet footers read when a handle is first made)."""
+    """Table handles for ``path``; files are listed anew, so added data counts."""
     use_utc(spark)
-    key = (spark.sparkContext.applicationId, id(spark), path)
-    if key not in _HANDLES:
-        _HANDLES[key] = read_tables(spark, path)
-    return _HANDLES[key]
+    return read_tables(spark, path)
 
 
 def _run(op, spark: SparkSession, path: str, **kw) -> DataFrame:
@@ -177,11 +170,13 @@ def build_churn_features(spark, path):
 
 
 def refresh_churn_features(spark, path):
-    """Add (or replace) the as-of snapshot in the feature store; earlier
-    snapshots stay.  Returns the snapshot dates and their row counts."""
+    """Add (or replace) the as-of snapshot in the feature store and rewrite the
+    training table from it; earlier snapshots stay.  Returns the snapshot dates and their row counts."""
     t = tables(spark, path)
     store = _store(spark, path, "feature_store")
-    FE.write_snapshot(FE.company_features(t, session_as_of(spark)), store)
+    feats = FE.company_features(t, session_as_of(spark))
+    FE.write_snapshot(feats, store)
+    FE.training_set_full(feats).write.mode("overwrite").parquet(_store(spark, path, "company_churn_training_data"))
     return (spark.read.parquet(store).groupBy("feature_date", "feature_timestamp")
             .agg(F.count(F.lit(1)).alias("companies")).orderBy("feature_date"))
 
@@ -199,36 +194,46 @@ def read_features(spark, path):
 
 # --- churn model --------------------------------------------------------------------------
 
+def _training_data(spark, path):
+    """The labelled companies and a name for exactly these rows: their number
+    and the sum of their hashes.  What is derived from them is stored under
+    that name, so it is reused only while the data stay the same."""
+    rows = FE.training_set_simple(tables(spark, path))
+    n, total = rows.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))).first()
+    return rows, hashlib.sha1(f"{n}:{total}".encode()).hexdigest()[:16]
+
+
 def _split(spark, path):
-    """The labelled train/test split, stored as a table under the output root
-    (written once, then read): model passes re-read it instead of
-    recomputing its lineage, and a lost executor only costs a re-read."""
-    target = _store(spark, path, "churn_split")
-    try:
-        return spark.read.parquet(target)
-    except Exception:
-        pass
-    M.stratified_split(FE.training_set_simple(tables(spark, path))).write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    """The labelled train/test split, stored as a table under the output root:
+    model passes re-read it instead of recomputing its lineage, and a lost
+    executor only costs a re-read."""
+    rows, name = _training_data(spark, path)
+    target = _store(spark, path, f"churn_split/{name}")
+    stored = read_if_stored(spark, target)
+    if stored is None:
+        M.stratified_split(rows).write.mode("overwrite").parquet(target)
+        stored = spark.read.parquet(target)
+    return stored
 
 
 def stratified_split(spark, path): return _split(spark, path).select("company_id", "label", "split").orderBy("company_id")
 
 
 def _model(spark, path):
-    """The churn forest for the data set at ``path``: loaded when stored, else
-    trained on the train split and saved together with its test metrics."""
+    """The churn forest for the labelled companies at ``path``: loaded when
+    stored for the same rows, else trained on the train split and saved.  Its
+    test metrics are written last and mark it as complete."""
     from pyspark.ml import PipelineModel
-    target = _store(spark, path, "models/churn_forest")
-    try:
+    name = _training_data(spark, path)[1]
+    target = _store(spark, path, f"models/churn_forest/{name}")
+    metrics = _store(spark, path, f"models/churn_forest_metrics/{name}")
+    if read_if_stored(spark, metrics) is not None:
         return PipelineModel.load(target)
-    except Exception:
-        pass
     split = _split(spark, path)
     model = M.train_churn_model(split.filter(F.col("split") == "train").drop("split"))
     model.write().overwrite().save(target)
     test = M.predict(model, split.filter(F.col("split") == "test"))
-    M.classification_report(test).write.mode("overwrite").parquet(_store(spark, path, "models/churn_forest_metrics"))
+    M.classification_report(test).write.mode("overwrite").parquet(metrics)
     return PipelineModel.load(target)
 
 

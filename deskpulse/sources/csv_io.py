@@ -5,8 +5,8 @@ inner quotes, multi-line fields; timestamps ``yyyy-MM-dd HH:mm:ss`` (UTC),
 empty string for NULL, booleans ``TRUE``/``FALSE``, arrays joined by ``|``.
 
 Ingest keeps a log of loaded files next to the target table: a file already
-in the log is never loaded again, so a rerun (or a restart after a failure
-between the data and log writes of different files) loads each file once.
+in the log is never loaded again.  Rows are stored in one folder per file that a
+load replaces as a whole, so a restart after a stop anywhere loads each row once.
 Rows whose required fields do not survive typing go to a quarantine table
 with their file, line number and reason.
 """
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from deskpulse.sources.schemas import LOCALE_COLUMNS, REQUIRED as TABLE_REQUIRED, SCHEMAS
+from deskpulse.sources.tables import read_if_stored
 
 col = F.col
 
@@ -145,9 +146,8 @@ def ingest_files(raw: DataFrame, target: str, table: str = "tickets") -> DataFra
     if "line_number" not in raw.columns:
         raw = raw.withColumn("line_number", F.lit(None).cast("int"))
     log_path = os.path.join(target, "_loaded_files")
-    try:
-        loaded = spark.read.parquet(log_path)
-    except Exception:  # no log yet: nothing loaded
+    loaded = read_if_stored(spark, log_path)
+    if loaded is None:
         loaded = spark.createDataFrame([], "source_file string")
     new = raw.join(loaded.select("source_file").distinct(), "source_file", "left_anti")
     typed = type_rows(new, table)
@@ -160,8 +160,13 @@ def ingest_files(raw: DataFrame, target: str, table: str = "tickets") -> DataFra
     accepted = staged.filter(col("_reason").isNull()).select(*cols)
     quarantine = staged.filter(col("_reason").isNotNull()).select(
         "source_file", "line_number", col("_reason").alias("reason"), *cols)
-    accepted.write.mode("append").parquet(os.path.join(target, table))
-    quarantine.write.mode("append").parquet(os.path.join(target, "quarantine"))
+    # One folder per file, replaced as a whole: after a stop before the log is
+    # written, the next run loads the same files into the same folders.
+    load = F.sha1("source_file").alias("load")
+    for rows, name in ((staged.filter(col("_reason").isNull()).select(*cols, load), table),
+                       (quarantine.select("*", load), "quarantine")):
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("load").parquet(os.path.join(target, name)))
     files = staged.select("source_file").distinct().withColumn("loaded_at", F.current_timestamp())
     files.write.mode("append").parquet(log_path)
     return accepted

@@ -8,10 +8,12 @@ de-duplication shuffle is keyed on a near-unique id, so it never skews.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Optional, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SUPPORT_TABLES = ("companies", "customers", "agents", "tickets", "ticket_interactions")
 
@@ -52,6 +54,15 @@ class Tables:
     interactions: DataFrame
     lexicon: Optional[DataFrame] = None
 
+    def created_by(self, moment: Column) -> Tables:
+        """The tables as far as their rows existed at ``moment``.  Tickets keep
+        their current state: no history of it is stored."""
+        def known(df: DataFrame, column: str = "created_at") -> DataFrame:
+            return df.filter(F.col(column).isNull() | (F.col(column) <= moment))
+
+        return replace(self, companies=known(self.companies), customers=known(self.customers),
+                       tickets=known(self.tickets), interactions=known(self.interactions, "interaction_timestamp"))
+
     # De-duplicated views.  Companies and agents hold unique keys.
     def tickets_once(self, where: Optional[Column] = None, columns: Optional[Sequence[str]] = None) -> DataFrame:
         return once(self.tickets, "ticket_id", where, columns)
@@ -65,17 +76,25 @@ class Tables:
         return once(self.customers, "customer_id", where, columns)
 
 
+def read_if_stored(spark: SparkSession, path: str) -> Optional[DataFrame]:
+    """The Parquet table at ``path``, or None if nothing was written there yet;
+    any other read error is raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def read_tables(spark: SparkSession, path: str) -> Tables:
     """Read ``{path}/{name}.parquet`` for every support table."""
 
     def rd(name: str) -> DataFrame:
         return spark.read.parquet(f"{path.rstrip('/')}/{name}.parquet")
 
-    lexicon = None
-    try:
-        lexicon = rd("sentiment_lexicon")
-    except Exception:  # the lexicon is optional; only text scoring needs it
-        lexicon = None
+    # the lexicon is optional; only text scoring needs it
+    lexicon = read_if_stored(spark, f"{path.rstrip('/')}/sentiment_lexicon.parquet")
     return Tables(
         companies=rd("companies"),
         customers=rd("customers"),
