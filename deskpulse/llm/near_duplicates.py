@@ -9,8 +9,10 @@ signatures agree in a slot with the texts' probability Jaccard similarity.
 Texts that share a band of slots are candidates. Within a band's bucket every text is
 paired with the bucket's pivots, round by round: a text leaves once it is linked to them,
 and the rest get new pivots, so large groups of copies cost one round and no bucket is cut
-short. A pair is a link if the exact Jaccard similarity of its runs is 0.8 or more. Linked
-texts form classes (connected components, by repeated least labels).
+short. Pairs whose runs differ too much by their parity bits, a bound that loses no link,
+go before their texts are read. A pair is a link if the exact Jaccard similarity of its
+runs is 0.8 or more. Linked texts form classes (connected components, by repeated least
+labels).
 
 Defined results: a class is named by its least document id; texts without words, null ones
 included, are never near anything else and form one class each; texts of one to four words
@@ -36,6 +38,8 @@ SIZE = BANDS * SLOTS
 #: The first round pairs the texts of these bands with one pivot a bucket, which links most
 #: copies of large groups; then buckets have so many pivots, and so many times more each round.
 FIRST_BANDS, PIVOTS = 4, 8
+#: Longs of 64 bits that hold whether each of 1,024 bins has an odd number of runs.
+PARITY = 16
 GOLDEN, ODD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 
 word_hashes = Memo(lambda word: int.from_bytes(blake2b(word.encode(), digest_size=8).digest(), "little"))
@@ -77,19 +81,27 @@ def signature(runs: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return winner
 
 
-def sketch(text: str | None) -> tuple[bytes | None, int, np.ndarray | None]:
-    """Digest of a text's words, its number of different runs, and its band hashes."""
+def parity(runs: np.ndarray) -> np.ndarray:
+    """Bits that tell which bins hold an odd number of runs. Two texts differ in at least as
+    many runs as bits."""
+    odd = np.bincount((runs >> np.uint64(54)).astype(np.int64), minlength=64 * PARITY) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def sketch(text: str | None) -> tuple[bytes | None, int, np.ndarray | None, np.ndarray | None]:
+    """Digest of a text's words, its number of different runs, their parity bits, and its
+    band hashes."""
     words = (text or "").lower().split()
     if not words:
-        return None, 0, None
+        return None, 0, None, None
     digest = blake2b(" ".join(words).encode(), digest_size=16).digest()
     runs, counts = np.unique(shingles(words), return_counts=True)
     if len(words) <= WORDS:
-        return digest, len(runs), None
+        return digest, len(runs), None, None
     bands = np.arange(1, BANDS + 1, dtype=np.uint64)
     for slot in signature(runs, counts.astype(np.float64)).reshape(BANDS, SLOTS).T:
         bands = mix(bands + GOLDEN) + slot
-    return digest, len(runs), mix(bands).view(np.int64)
+    return digest, len(runs), parity(runs), mix(bands).view(np.int64)
 
 
 @lru_cache(maxsize=64)
@@ -122,7 +134,8 @@ def components(links: DataFrame) -> DataFrame:
 
 def candidates(shared: DataFrame, known: DataFrame | None, tried: int, pivots: int) -> DataFrame:
     """Pairs of a bucket's members with its pivots beyond those tried, unless both are
-    known to be in one class."""
+    known to be in one class or sure to be less similar than asked. Two texts that share
+    several buckets meet in the one with the least hash only, but for the first round."""
     if known is not None:
         shared = shared.join(known, "id", "left").withColumn("label", F.coalesce("label", "id"))
         mixed = shared.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"))
@@ -132,9 +145,14 @@ def candidates(shared: DataFrame, known: DataFrame | None, tried: int, pivots: i
     rank = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("central"), "id"))
     chosen = (shared.withColumn("rank", rank).filter(F.col("rank") <= pivots).filter(F.col("rank") > tried)
               .select("bucket", F.col("id").alias("pivot"), F.col("runs").alias("pivot_runs"),
-                      F.col("label").alias("pivot_label")))
+                      F.col("label").alias("pivot_label"), F.col("buckets").alias("pivot_buckets"),
+                      F.col("parity").alias("pivot_parity")))
     alike = F.least("runs", "pivot_runs") >= SIMILARITY * F.greatest("runs", "pivot_runs")
-    return (shared.join(chosen, "bucket").filter(alike & (F.col("label") != F.col("pivot_label")))
+    differing = sum((F.bit_count(F.col("parity")[k].bitwiseXOR(F.col("pivot_parity")[k])) for k in range(PARITY)), F.lit(0))
+    alike &= differing * (1 + SIMILARITY) <= (1 - SIMILARITY) * (F.col("runs") + F.col("pivot_runs")) + 1e-6
+    here = F.lit(True) if known is None else (
+        F.array_min(F.array_intersect("buckets", "pivot_buckets")) == F.col("bucket"))
+    return (shared.join(chosen, "bucket").filter((F.col("label") != F.col("pivot_label")) & alike & here)
             .select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct())
 
 
@@ -144,15 +162,15 @@ def row_id(doc_id: str, text: str) -> Column:
 
 
 def link_texts(docs: DataFrame, texts: DataFrame) -> DataFrame | None:
-    """Classes (`id`, `label`) of linked texts (`id`, `runs`, `bands`); None if no two share a band."""
+    """Classes (`id`, `label`) of linked texts (`id`, `runs`, `parity`, `bands`); None if no two share a band."""
     @F.pandas_udf("double")
     def similarity(a: pd.Series, b: pd.Series) -> pd.Series:
         return pd.Series([jaccard(x, y) for x, y in zip(a, b, strict=True)], dtype="float64")
 
-    members = texts.select("id", "runs", F.posexplode("bands").alias("band", "bucket"))
+    members = texts.select("id", "runs", "parity", F.posexplode("bands").alias("band", "bucket"))
     sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1")
     shared = members.join(sizes, "bucket")
-    central = shared.groupBy("id").agg(F.sum("size").alias("central"))
+    central = shared.groupBy("id").agg(F.sum("size").alias("central"), F.collect_set("bucket").alias("buckets"))
     shared = stored(shared.join(central, "id"), "buckets")
     whole = stored(docs.join(shared.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]), "texts")
     largest = shared.agg(F.max("size")).first()[0]
@@ -183,16 +201,16 @@ def link_texts(docs: DataFrame, texts: DataFrame) -> DataFrame | None:
 def find_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: its id, `row` (a number for id and text), `class_id` (least
     id of its class) and `first` (whether the row stands for its class)."""
-    @F.pandas_udf("struct<digest: binary, runs: long, bands: array<long>>")
+    @F.pandas_udf("struct<digest: binary, runs: long, parity: array<long>, bands: array<long>>")
     def sketched(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([sketch(x) for x in texts], columns=["digest", "runs", "bands"])
+        return pd.DataFrame([sketch(x) for x in texts], columns=["digest", "runs", "parity", "bands"])
 
     own = docs.select(F.col(doc_id).alias("doc"), F.col(text).alias("text"), row_id(doc_id, text).alias("id"))
     rows = stored(own.select("doc", "id", sketched("text").alias("s")).select("doc", "id", "s.*"), "sketches")
     # a text without words is only like itself
     rows = rows.withColumn("digest", F.coalesce("digest", F.col("id").cast("string").cast("binary")))
     texts = stored(rows.groupBy("digest").agg(F.min(F.struct("doc", "id")).alias("least"), F.first("runs").alias("runs"),
-                                              F.first("bands").alias("bands")), "classes")
+                                              F.first("parity").alias("parity"), F.first("bands").alias("bands")), "classes")
     texts = texts.withColumn("id", F.col("least.id"))
     known = link_texts(own.select("id", "text"), texts.filter("bands is not null"))
     texts = texts.select("digest", "least", "id") if known is None else (
