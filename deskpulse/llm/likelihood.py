@@ -18,11 +18,13 @@ a null or blank text is just the end; without training documents all words are u
 
 from __future__ import annotations
 
+import sys
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from math import exp, log
+from itertools import chain, pairwise
+from math import log
 
 import ahocorasick
 import numpy as np
@@ -35,7 +37,8 @@ from deskpulse.llm.shared import stored
 
 SPACE = "▁"
 LOWER = bytes(range(256)).lower()
-BLOCK_DOCS = 500
+#: Larger blocks ask for fewer words in all, but hold more text in memory at once.
+BLOCK_DOCS = 2000
 #: Added to the count of each word, and to the expected count of each piece.
 WORD_PRIOR, PIECE_PRIOR = 0.1, 0.1
 
@@ -45,12 +48,13 @@ def words(text: str | None) -> list[bytes]:
 
 
 class Lattice:
-    """The pieces of a vocabulary with log probabilities by id."""
+    """The pieces of a vocabulary, found in many words at once."""
 
     def __init__(self, model: bytes):
         library = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.size, self.end = library.get_piece_size(), library.eos_id()
-        self.matches, self.byte_id, self.characters = ahocorasick.Automaton(), {}, set()
+        self.matches, self.byte_id = ahocorasick.Automaton(), {}
+        self.lengths, self.known = np.zeros(self.size, np.int64), np.zeros(sys.maxunicode + 1, bool)
         rank = np.zeros(self.size)
         for i in range(self.size):
             piece = library.id_to_piece(i)
@@ -59,56 +63,85 @@ class Lattice:
                 self.byte_id[int(piece[3:5], 16)] = i
                 rank[i] = self.size
             elif not library.is_control(i) and not library.is_unknown(i):
-                self.matches.add_word(piece, (len(piece), i))
+                self.matches.add_word(piece, i)
+                self.lengths[i] = len(piece)
                 if len(piece) == 1:
-                    self.characters.add(piece)
+                    self.known[ord(piece)] = True
         self.matches.make_automaton()
         # scores of a merged vocabulary are ranks, and frequency falls with the rank
         weight = 1 / (rank + 10)
         self.first_weights = np.log(weight / weight.sum())
 
-    def arcs(self, word: str) -> list[tuple[int, int, tuple[int, ...]]]:
-        """Start, end and ids of all pieces in a word, in order of their end."""
-        found = [(end + 1 - size, end + 1, (i,)) for end, (size, i) in self.matches.iter(word)]
-        unknown = [k for k, c in enumerate(word) if c not in self.characters]
-        if unknown:
-            found += [(k, k + 1, tuple(self.byte_id[b] for b in word[k].encode())) for k in unknown]
-            found.sort(key=lambda arc: arc[1])
-        return found
-
-    def forward(self, arcs: list, weights: list[float], size: int) -> list[float]:
-        """Log probability of each prefix of a word, over all ways to cut it."""
-        total, at, paths = [0.0] * (size + 1), 1, []
-        for start, end, ids in arcs:
-            if end != at:
-                total[at] = log_sum(paths)
-                at, paths = end, []
-            paths.append(total[start] + (weights[ids[0]] if len(ids) == 1 else sum(weights[i] for i in ids)))
-        total[at] = log_sum(paths)
+    def likelihood(self, words: Iterable[str], weights: np.ndarray) -> np.ndarray:
+        """Log probability of each word, over all ways to cut it."""
+        arcs = Arcs(self, words)
+        return arcs.forward(weights)[arcs.last]
+
+    def expect(self, words: Iterable[str], counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """Expected number of each piece in `counts` uses of the words."""
+        return Arcs(self, words).expect(counts, weights)
+
+
+class Arcs:
+    """All pieces in some words as arcs between places, each word with places of its own.
+
+    Arcs are in order of the distance from the start of their word to their end, so that
+    one step of a recursion serves all words. Characters outside the vocabulary are arcs
+    that stand for their bytes, with numbers after those of the pieces."""
+
+    def __init__(self, own: Lattice, words: Iterable[str]):
+        words = [SPACE + word for word in words]
+        text, sizes = "".join(words), np.array([len(word) for word in words], np.int64)
+        found = np.fromiter(chain.from_iterable(own.matches.iter(text)), np.int64).reshape(-1, 2)
+        points = np.frombuffer(text.encode("utf-32-le"), "<u4")
+        strange = np.flatnonzero(~own.known[points])
+        characters, number = np.unique(points[strange], return_inverse=True)
+        self.spelled = [[own.byte_id[b] for b in chr(c).encode()] for c in characters]
+        piece = np.concatenate([found[:, 1], own.size + number])
+        end = np.concatenate([found[:, 0] + 1, strange + 1])
+        start = end - np.concatenate([own.lengths[found[:, 1]], np.ones(len(strange), np.int64)])
+        word_of = np.repeat(np.arange(len(words)), sizes)
+        word, offset = word_of[start], np.cumsum(sizes) - sizes
+        distance = end - offset[word]
+        order = np.lexsort((word, distance))
+        order = order[(word == word_of[end - 1])[order]]  # no piece reaches into the next word
+        self.last = offset + np.arange(len(words)) + sizes
+        self.piece, self.start, self.end = piece[order], (start + word)[order], (end + word)[order]
+        self.places = len(text) + len(words)
+        # each place's arcs lie together, and so do the places of one distance
+        self.groups = np.flatnonzero(np.diff(self.end, prepend=-1))
+        edges = np.flatnonzero(np.diff(distance[order][self.groups], prepend=0))
+        self.steps = list(pairwise([*edges, len(self.groups)]))
+
+    def values(self, weights: np.ndarray) -> np.ndarray:
+        """Log probability of each arc."""
+        return np.concatenate([weights, [weights[ids].sum() for ids in self.spelled]])[self.piece]
+
+    def arcs_of(self, low: int, high: int) -> slice:
+        return slice(self.groups[low], self.groups[high] if high < len(self.groups) else len(self.end))
+
+    def forward(self, weights: np.ndarray) -> np.ndarray:
+        """Log probability of what lies before each place, over all ways to cut it."""
+        total, values = np.zeros(self.places), self.values(weights)
+        for low, high in self.steps:
+            own, groups = self.arcs_of(low, high), self.groups[low:high]
+            paths = total[self.start[own]] + values[own]
+            total[self.end[groups]] = np.logaddexp.reduceat(paths, groups - groups[0])
         return total
 
-    def likelihood(self, word: str, weights: list[float]) -> float:
-        word = SPACE + word
-        return self.forward(self.arcs(word), weights, len(word))[-1]
-
-    def expect(self, word: str, count: float, weights: list[float], totals: np.ndarray) -> None:
-        """Add the expected number of each piece in `count` uses of a word."""
-        word = SPACE + word
-        arcs = self.arcs(word)
-        ahead = self.forward(arcs, weights, len(word))
-        share = [0.0] * len(word) + [float(count)]  # expected uses of each cut
-        for start, end, ids in reversed(arcs):
-            used = share[end] * exp(ahead[start] + sum(weights[i] for i in ids) - ahead[end])
-            share[start] += used
-            for i in ids:
-                totals[i] += used
-
-
-def log_sum(values: list[float]) -> float:
-    if len(values) == 1:
-        return values[0]
-    top = max(values)
-    return top + log(sum([exp(x - top) for x in values]))
+    def expect(self, counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """Expected uses of each piece, from the last place of each word back to the first."""
+        ahead, share = self.forward(weights), np.zeros(self.places)
+        used = np.exp(ahead[self.start] + self.values(weights) - ahead[self.end])
+        share[self.last] = counts
+        for low, high in reversed(self.steps):
+            own = self.arcs_of(low, high)
+            used[own] *= share[self.end[own]]
+            share[self.start[own]] += used[own]  # arcs with one end have different starts
+        totals = np.bincount(self.piece, used, len(weights) + len(self.spelled))
+        for ids, uses in zip(self.spelled, totals[len(weights):], strict=True):
+            np.add.at(totals, ids, uses)
+        return totals[:len(weights)]
 
 
 @lru_cache(maxsize=2)
@@ -127,28 +160,25 @@ class Totals:
 
 
 def block_words(docs: DataFrame) -> DataFrame:
-    """Each block's different words with their uses in training documents."""
-    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for block, rows in batch.groupby("block"):
-                seen, used = set(), Counter()
-                for text, training in zip(rows["text"], rows["training"], strict=True):
-                    (used if training else seen).update(words(text))
-                every = list(seen | used.keys())
-                yield pd.DataFrame({"block": block, "word": [w.decode() for w in every],
-                                    "count": np.array([used[w] for w in every], np.int64)})
+    """Each block's different words, once, with their uses in training documents."""
+    def counted(rows: pd.DataFrame) -> pd.DataFrame:
+        seen, used = set(), Counter()
+        for text, training in zip(rows["text"], rows["training"], strict=True):
+            (used if training else seen).update(words(text))
+        every = list(seen | used.keys())
+        return pd.DataFrame({"block": rows["block"].iloc[0], "word": [w.decode() for w in every],
+                             "count": np.array([used[w] for w in every], np.int64)})
 
-    return docs.mapInPandas(counted, "block long, word string, count long")
+    return docs.groupBy("block").applyInPandas(counted, "block long, word string, count long")
 
 
 def piece_weights(counts: DataFrame, ends: int, model: bytes) -> np.ndarray:
     """Log probabilities of the pieces from their expected counts in the training words."""
     def expected(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         own = lattice(model)
-        weights, totals = own.first_weights.tolist(), np.zeros(own.size)
+        totals = np.zeros(own.size)
         for batch in batches:
-            for word, count in zip(batch["word"], batch["count"], strict=True):
-                own.expect(word, count, weights, totals)
+            totals += own.expect(batch["word"], batch["count"], own.first_weights)
         used = np.flatnonzero(totals)
         yield pd.DataFrame({"piece": used, "uses": totals[used]})
 
@@ -170,7 +200,7 @@ def score_documents(docs: DataFrame, training: Column, model: bytes, doc_id: str
     n_blocks = docs.count() // BLOCK_DOCS + 1
     dealt = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"),
                         F.coalesce(training, F.lit(False)).alias("training"),
-                        F.pmod(F.xxhash64(doc_id, text), F.lit(n_blocks)).alias("block")).repartition("block")
+                        F.pmod(F.xxhash64(doc_id, text), F.lit(n_blocks)).alias("block"))
     asked = stored(block_words(dealt), "block-words")
     counts = stored(asked.groupBy("word").agg(F.sum("count").alias("count")), "word-counts")
     size = counts.agg(F.sum("count"), F.count_if(F.col("count") > 0)).first()
@@ -179,12 +209,11 @@ def score_documents(docs: DataFrame, training: Column, model: bytes, doc_id: str
     weights = piece_weights(counts, ends, model)
 
     def solved(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        own, known = lattice(model), weights.tolist()
         for batch in batches:
-            yield batch.assign(value=[own.likelihood(word, known) for word in batch["word"]])
+            yield batch.assign(value=lattice(model).likelihood(batch["word"], weights))
 
     values = counts.mapInPandas(solved, "word string, count long, value double")
-    answers = asked.select("block", "word").distinct().join(values, "word")
+    answers = asked.select("block", "word").join(values, "word")
     floor = totals.tokens + WORD_PRIOR * (totals.distinct + 1)
     end_value = float(weights[lattice(model).end])
 
