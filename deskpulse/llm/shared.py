@@ -25,12 +25,15 @@ class Memo(dict):
         if value is None:
             value = self.compute(key)
         if len(key) <= MEMO_CHARS:
-            if len(self) >= self.size:
-                self.old = dict(self)
-                self.clear()
-            self[key] = value
+            self.remember(key, value)
         return value
 
+    def remember(self, key, value) -> None:
+        if len(self) >= self.size:
+            self.old = dict(self)
+            self.clear()
+        self[key] = value
+
 
 def read_model(name: str, folder: str | None = None) -> bytes:
     """A tokenizer file's bytes, from `folder` or the one TOKENIZER_DIR names."""

@@ -30,13 +30,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from deskpulse.llm.shared import Memo
+from deskpulse.llm.shared import MEMO_CHARS, Memo
 
 #: Words remembered per Python worker (about 200 bytes each, and as many from before).
 MEMO_WORDS = 800_000
 #: A space that belongs to the word after it; no token reaches over its left side.
 WORD_START = re.compile(r" (?=\S)")
 LOOSE_SPACE = re.compile(r" (?!\S)")
+#: A space as byte-level vocabularies write it, and marks that often end a word.
+SPACE, MARKS = "Ġ", ".,;:!?"
 #: Seekable zstandard: the skippable frame's number, the table's own, and its flag for checksums.
 SKIPPABLE, SEEKABLE, CHECKSUMS = 0x184D2A5E, 0x8F92EAB1, 0x80
 ENTRY = np.dtype([("packed", "<u4"), ("size", "<u4"), ("checksum", "<u4")])
@@ -44,6 +46,11 @@ ENTRY = np.dtype([("packed", "<u4"), ("size", "<u4"), ("checksum", "<u4")])
 NO_ID = -2**63
 
 
+def stem(word: str) -> str:
+    """A word without the mark that ends it, as letters and marks never share a token."""
+    return word[:-1] if word[-1] in MARKS and word[:-1].isalpha() else word
+
+
 class ByteEncoder:
     """A byte-level BPE tokenizer that remembers the words it has seen."""
 
@@ -52,6 +59,8 @@ class ByteEncoder:
         self.words = Memo(self.encode_word, MEMO_WORDS)
         self.texts = Memo(self.encode_text, 10_000)
         self.special = [t.content for t in self.library.get_added_tokens_decoder().values()]
+        #: Whether a token starts with a space; in a row of words, each word's first one does.
+        self.opens = np.array([self.library.id_to_token(i)[:1] == SPACE for i in range(self.library.get_vocab_size())])
 
     def encode_text(self, text: str) -> bytes:
         ids = self.library.encode(text, add_special_tokens=False).ids
@@ -59,10 +68,20 @@ class ByteEncoder:
 
     def encode_word(self, rest: str) -> bytes:
         """Packed ids of a space and the word after it."""
-        head, mark = rest[:-1], rest[-1:]
-        if mark in ".,;:!?" and head.isalpha():  # letters and marks never share a token
-            return self.words[head] + self.texts[mark]
-        return self.encode_text(" " + rest)
+        head = stem(rest)
+        return self.words[head] + self.texts[rest[-1]] if head != rest else self.encode_text(" " + rest)
+
+    def learn(self, words: list[str]) -> None:
+        """Remember new words, encoded in one call: half the work of single calls."""
+        known, old = self.words, self.words.old
+        new = [word for word in set(map(stem, words))
+               if word not in known and word not in old and len(word) <= MEMO_CHARS and " " not in word]
+        if new:
+            ids = np.array(self.library.encode_batch_fast([" " + " ".join(new)], add_special_tokens=False)[0].ids, "<u4")
+            starts = (np.flatnonzero(self.opens[ids]) * 4).tolist()
+            packed = ids.tobytes()
+            for word, start, end in zip(new, starts, [*starts[1:], len(packed)], strict=True):
+                self.words.remember(word, packed[start:end])
 
     def encode(self, text: str | None) -> bytes:
         """Packed ids of a whole text."""
@@ -70,7 +89,11 @@ class ByteEncoder:
         if any(token in text for token in self.special):
             return self.encode_text(text)
         first, *rest = WORD_START.split(text) if LOOSE_SPACE.search(text) else text.split(" ")
-        return b"".join([self.texts[first], *map(self.words.__getitem__, rest)])
+        found = list(map(self.words.get, rest))
+        if None in found:
+            self.learn([word for word, ids in zip(rest, found, strict=True) if ids is None])
+            found = map(self.words.__getitem__, rest)
+        return b"".join([self.texts[first], *found])
 
 
 @lru_cache(maxsize=2)
