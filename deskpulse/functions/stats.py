@@ -101,3 +101,13 @@ def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     packed = one_row.select(F.struct(*one_row.columns).alias("_scalars")).scalar()
     return df.withColumn("_scalars", packed).select(
         *[F.col(c) for c in df.columns], *[F.col(f"_scalars.`{c}`").alias(c) for c in one_row.columns])
+
+
+def with_group_mean(df: DataFrame, group: str, value: str, name: str) -> DataFrame:
+    """``df`` with the mean of ``value`` in each row's group (NULL is a group too).
+
+    The means are aggregated first and joined back, so that no task holds all
+    rows of a large group, as a window would.
+    """
+    means = df.groupBy(F.col(group).alias("_group")).agg(F.avg(F.col(value).cast("double")).alias(name))
+    return df.join(means, F.col(group).eqNullSafe(F.col("_group")), "left").drop("_group")

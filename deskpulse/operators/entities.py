@@ -12,6 +12,7 @@ map-side partial aggregation, never by a per-ticket sort.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from typing import Optional
 
 from pyspark.sql import Column, DataFrame
@@ -57,8 +58,9 @@ def last_agent_message(interactions: DataFrame) -> DataFrame:
 
 def message_rollup(t: Tables, ticket_filter: Optional[Column] = None) -> DataFrame:
     """Per-ticket message statistics over distinct messages."""
-    msgs = t.interactions_once(ticket_filter, ["ticket_id", "interaction_timestamp", "author_type", "message"])
-    last = F.max(F.struct("interaction_timestamp", "interaction_id", "author_type", "message"))
+    msgs = t.interactions_once(ticket_filter, ["ticket_id", "interaction_timestamp", "author_type", "author_name",
+                                                "message"])
+    last = F.max(F.struct("interaction_timestamp", "interaction_id", "author_type", "author_name", "message"))
     last_agent = F.max(F.when(col("author_type") == "AGENT",
                               F.struct("interaction_timestamp", "interaction_id", "message")))
     return msgs.groupBy("ticket_id").agg(
@@ -74,6 +76,7 @@ def message_rollup(t: Tables, ticket_filter: Optional[Column] = None) -> DataFra
         "system_interactions", "first_interaction_at",
         col("_last.interaction_timestamp").alias("last_interaction_at"),
         col("_last.author_type").alias("last_interaction_author_type"),
+        col("_last.author_name").alias("last_interaction_author_name"),
         col("_last.message").alias("last_message"),
         col("_last_agent.message").alias("solution_summary"),
     )
@@ -109,6 +112,8 @@ def get_company_all_tickets(t: Tables, company_id: Optional[str] = None, as_of=N
     """
     as_of = parse_as_of(as_of)
     tk = t.tickets_once(_eq("company_id", company_id))
+    if company_id is not None:
+        t = t.with_messages_of(t.tickets.filter(_eq("company_id", company_id)))
     rollup = message_rollup(t)
     if comments_only:
         comments = t.interactions_once(col("interaction_type") == "COMMENT",
@@ -118,7 +123,8 @@ def get_company_all_tickets(t: Tables, company_id: Optional[str] = None, as_of=N
             "ticket_id", "left")
     cust = t.customers_once(columns=["customer_name", "email", "role"]).select(
         "customer_id", "customer_name", col("email").alias("customer_email"), col("role").alias("customer_role"))
-    agents = t.agents.select("agent_id", "agent_name", col("team").alias("agent_team"))
+    agents = t.agents.select("agent_id", "agent_name", col("team").alias("agent_team"),
+                             col("specialization").alias("agent_specialization"))
     comp = t.companies.select("company_id", "company_name")
     j = (tk.join(comp, "company_id", "left").join(cust, "customer_id", "left")
          .join(agents, "agent_id", "left").join(rollup, "ticket_id", "left")
@@ -129,7 +135,7 @@ def get_company_all_tickets(t: Tables, company_id: Optional[str] = None, as_of=N
         "category", "subcategory", "channel", "subject", "description", "tags", "resolution_time_hours",
         "first_response_time_minutes", "sla_breached", "nps_score", "csat_score", "sentiment", "escalated",
         "reopened_count", "customer_id", "customer_name", "customer_email", "customer_role", "agent_id",
-        "agent_name", "agent_team",
+        "agent_name", "agent_team", "agent_specialization",
         F.coalesce(col("interaction_count"), F.lit(0)).alias("interaction_count"),
         F.coalesce(col("customer_interactions"), F.lit(0)).alias("customer_interactions"),
         F.coalesce(col("agent_interactions"), F.lit(0)).alias("agent_interactions"),
@@ -172,7 +178,8 @@ def get_company_info(t: Tables, company_id: Optional[str] = None, as_of=None, da
         count_if(w & (col("sentiment") == "VERY_NEGATIVE")).alias("very_negative_sentiment_count"),
         F.max("created_at").alias("last_ticket_date"),
     )
-    recent_customers = tk.filter(w).select("customer_id").distinct().withColumn("_recent", F.lit(True))
+    # a customer is active with a recent ticket at any company
+    recent_customers = t.tickets.filter(w).select("customer_id").distinct().withColumn("_recent", F.lit(True))
     cust = (_filter(t.customers, cid).select("company_id", "customer_id").distinct()
             .join(recent_customers, "customer_id", "left")
             .groupBy("company_id").agg(F.count(F.lit(1)).alias("total_customers"),
@@ -205,6 +212,8 @@ def get_company_tickets_summary(t: Tables, company_id: Optional[str] = None) ->
     """All-time ticket summary per company, ticketless companies included."""
     cid = _eq("company_id", company_id)
     tk = t.tickets_once(cid)
+    if company_id is not None:
+        t = t.with_messages_of(t.tickets.filter(cid))
     msgs = t.interactions_once(columns=["ticket_id"]).groupBy("ticket_id").agg(F.count(F.lit(1)).alias("_n"))
     st = col("status")
     per = tk.join(msgs, "ticket_id", "left").groupBy("company_id").agg(
@@ -245,11 +254,12 @@ def company_overview_by_name(t: Tables, name: Optional[str]) -> DataFrame:
     """The ticket summary of the first company whose name matches ``name``.
 
     No match gives no row (a failed search never widens to all companies).
-    The chosen id reaches the summary as a semi join, which Catalyst pushes
-    below the per-company aggregation.
+    Companies, tickets and messages are reduced to the chosen company's before
+    anything is aggregated.
     """
     first = get_company_id_by_name(t, name).orderBy("company_name", "company_id").limit(1).select("company_id")
-    return get_company_tickets_summary(t).join(F.broadcast(first), "company_id", "left_semi")
+    companies, tickets = (df.join(F.broadcast(first), "company_id", "left_semi") for df in (t.companies, t.tickets))
+    return get_company_tickets_summary(replace(t, companies=companies, tickets=tickets).with_messages_of(tickets))
 
 
 # --- tickets -----------------------------------------------------------------------
@@ -259,12 +269,15 @@ def get_ticket_by_id(t: Tables, ticket_id: Optional[str] = None) -> DataFrame:
     tid = _eq("ticket_id", ticket_id)
     tk = t.tickets_once(tid)
     comp = t.companies.select("company_id", "company_name", col("segment").alias("company_segment"),
-                              "company_size", col("status").alias("company_status"), "churn_risk_score")
+                              "company_size", col("status").alias("company_status"), "churn_risk_score",
+                              "contract_start_date", "monthly_transaction_volume")
     cust = t.customers_once(columns=["customer_name", "email", "phone", "role"]).select(
         "customer_id", "customer_name", col("email").alias("customer_email"), col("phone").alias("customer_phone"),
         col("role").alias("customer_role"))
     agents = t.agents.select("agent_id", "agent_name", col("email").alias("agent_email"),
-                             col("team").alias("agent_team"), col("specialization").alias("agent_specialization"))
+                             col("team").alias("agent_team"), col("specialization").alias("agent_specialization"),
+                             col("avg_csat").alias("agent_avg_csat"),
+                             col("tickets_resolved").alias("agent_tickets_resolved"))
     roll = message_rollup(t, tid)
     j = (tk.join(comp, "company_id", "left").join(cust, "customer_id", "left")
          .join(agents, "agent_id", "left").join(roll, "ticket_id", "left"))
@@ -276,9 +289,11 @@ def get_ticket_by_id(t: Tables, ticket_id: Optional[str] = None) -> DataFrame:
         "resolution_time_hours", "first_response_time_minutes", "sla_breached", "nps_score", "csat_score",
         "sentiment", "escalated", "reopened_count", "related_ticket_ids",
         "company_name", "company_segment", "company_size", "company_status", "churn_risk_score",
+        "contract_start_date", "monthly_transaction_volume",
         "customer_name", "customer_email", "customer_phone", "customer_role",
-        "agent_name", "agent_email", "agent_team", "agent_specialization",
-        *zero, "first_interaction_at", "last_interaction_at", "last_interaction_author_type", "last_message",
+        "agent_name", "agent_email", "agent_team", "agent_specialization", "agent_avg_csat", "agent_tickets_resolved",
+        *zero, "first_interaction_at", "last_interaction_at", "last_interaction_author_type",
+        "last_interaction_author_name", "last_message",
     ).orderBy("ticket_id")
 
 
@@ -334,18 +349,20 @@ def get_ticket_full_conversation(t: Tables, ticket_id: Optional[str] = None,
     conv = conv.select(*keys, "interaction_count", F.transform(
         "_a", lambda s: F.struct(*[s[c].alias(c) for c in CONVERSATION_FIELDS])).alias("interactions"))
     tk = t.tickets_once(tid)
-    comp = t.companies.select("company_id", "company_name", col("segment").alias("company_segment"))
-    cust = t.customers_once(columns=["customer_name", "email"]).select(
-        "customer_id", "customer_name", col("email").alias("customer_email"))
-    agents = t.agents.select("agent_id", "agent_name", col("team").alias("agent_team"))
+    comp = t.companies.select("company_id", "company_name", col("segment").alias("company_segment"), "company_size")
+    cust = t.customers_once(columns=["customer_name", "email", "role"]).select(
+        "customer_id", "customer_name", col("email").alias("customer_email"), col("role").alias("customer_role"))
+    agents = t.agents.select("agent_id", "agent_name", col("team").alias("agent_team"),
+                             col("specialization").alias("agent_specialization"))
     j = (tk.join(comp, "company_id", "left").join(cust, "customer_id", "left")
          .join(agents, "agent_id", "left").join(conv, "ticket_id", "left"))
     extra = ["page_start"] if page == "day" else []
     return j.select(
-        "ticket_id", "company_id", "company_name", "company_segment", "customer_id", "customer_name",
-        "customer_email", "agent_id", "agent_name", "agent_team", "created_at", "updated_at", "closed_at",
+        "ticket_id", "company_id", "company_name", "company_segment", "company_size", "customer_id", "customer_name",
+        "customer_email", "customer_role", "agent_id", "agent_name", "agent_team", "agent_specialization",
+        "created_at", "updated_at", "closed_at",
         "status", "priority", "category", "subcategory", "channel", "subject", "description",
-        "resolution_time_hours", "csat_score", "nps_score", "sentiment", *extra,
+        "resolution_time_hours", "sla_breached", "csat_score", "nps_score", "sentiment", *extra,
         F.coalesce(col("interaction_count"), F.lit(0)).alias("interaction_count"), "interactions",
     )
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from deskpulse.config import parse_as_of
 from deskpulse.functions import vocab as V
-from deskpulse.functions.stats import count_if, mean_double
+from deskpulse.functions.stats import count_if, mean_double, with_group_mean
 from deskpulse.operators.reports import SUMMARY_COLUMNS, summary_metrics
 from deskpulse.sources.tables import Tables
 
@@ -111,9 +111,8 @@ def workload_balance(t: Tables) -> DataFrame:
         F.count(F.lit(1)).alias("active_tickets"))
     agents = t.agents.filter(col("status") == "ACTIVE").select("agent_id", "agent_name", "team", "specialization")
     j = agents.join(load, "agent_id", "left").fillna(0, subset=["active_tickets"])
-    team_mean = F.avg(col("active_tickets").cast("double")).over(Window.partitionBy("team"))
-    spec_mean = F.avg(col("active_tickets").cast("double")).over(Window.partitionBy("specialization"))
-    j = j.withColumn("team_mean", team_mean).withColumn("specialization_mean", spec_mean)
+    j = with_group_mean(j, "team", "active_tickets", "team_mean")
+    j = with_group_mean(j, "specialization", "active_tickets", "specialization_mean")
     return j.select("agent_id", "agent_name", "team", "specialization", "active_tickets", "team_mean",
                     "specialization_mean",
                     F.when(col("team_mean") != 0, col("active_tickets") / col("team_mean")).alias("load_vs_team")

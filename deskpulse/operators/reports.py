@@ -402,7 +402,7 @@ def message_counts(t: Tables) -> DataFrame:
 
 def interaction_effort(t: Tables, as_of=None, days: int = 30) -> DataFrame:
     tk = _window(t, as_of, days).select("ticket_id", "priority", "category", "resolution_time_hours")
-    j = tk.join(message_counts(t), "ticket_id", "left")
+    j = tk.join(message_counts(t.with_messages_of(tk)), "ticket_id", "left")
     g = j.groupBy("priority", "category").agg(
         F.count(F.lit(1)).alias("ticket_count"),
         mean_rounded(col("interaction_count"), 2, integral=True).alias("avg_interactions_per_ticket"),
@@ -416,7 +416,7 @@ def long_conversations(t: Tables, as_of=None, days: int = 30, min_n: int = 8) ->
     tk = _window(t, as_of, days).select("ticket_id", "subject", "priority", "category", "status",
                                         "created_at", "company_id")
     j = (
-        tk.join(message_counts(t).filter(col("interaction_count") >= min_n), "ticket_id")
+        tk.join(message_counts(t.with_messages_of(tk)).filter(col("interaction_count") >= min_n), "ticket_id")
         .join(t.companies.select("company_id", "company_name"), "company_id")
     )
     return j.select("ticket_id", "subject", "priority", "category", "status", "interaction_count",

@@ -63,6 +63,11 @@ class Tables:
         return replace(self, companies=known(self.companies), customers=known(self.customers),
                        tickets=known(self.tickets), interactions=known(self.interactions, "interaction_timestamp"))
 
+    def with_messages_of(self, tickets: DataFrame) -> Tables:
+        """The tables with only the messages of some tickets, picked before
+        anything else is done with messages."""
+        return replace(self, interactions=self.interactions.join(tickets.select("ticket_id"), "ticket_id", "left_semi"))
+
     # De-duplicated views.  Companies and agents hold unique keys.
     def tickets_once(self, where: Optional[Column] = None, columns: Optional[Sequence[str]] = None) -> DataFrame:
         return once(self.tickets, "ticket_id", where, columns)
