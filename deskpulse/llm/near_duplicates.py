@@ -1,12 +1,14 @@
 """Near-duplicate documents by ProbMinHash, banding and exact verification.
 
 Texts of the same words are one class from the start, found by a plain aggregation. Each
-different text becomes a weighted set of its runs of five words. Runs arrive at the slots
-of a signature as Poisson processes with rates by weight, and the first arrival of each
-slot is kept; a document stops as soon as no run can arrive early enough any more. Two
-signatures agree in a slot with the texts' probability Jaccard similarity.
-
-Texts that share a band of slots are candidates. Within a band's bucket every text is
+different text becomes a set of its runs of five words. Runs arrive at the slots of a
+signature as Poisson processes, and the first arrival of each slot is kept; a document
+stops as soon as no run can arrive early enough any more. With equal rates, two signatures
+agree in a slot with the Jaccard similarity of the sets, however often a text repeats a
+phrase. A second signature has rates by the number of times a run occurs, and agrees with
+the texts' probability Jaccard similarity.
+
+Texts that share a band of slots of either signature are candidates. Within a band's bucket every text is
 paired with the bucket's pivots, round by round: a text leaves once it is linked to them,
 and the rest get new pivots, so large groups of copies cost one round and no bucket is cut
 short. Pairs whose runs differ too much by their parity bits, a bound that loses no link,
@@ -62,8 +64,18 @@ def shingles(words: list[str]) -> np.ndarray:
 
 
 def signature(runs: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """ProbMinHash: for each slot the run that arrives first."""
+    """ProbMinHash: for each slot the run that arrives first, in one row with equal weights
+    and in one with those given (1 or more)."""
     first, winner = np.full(SIZE, np.inf), np.zeros(SIZE, np.uint64)
+    arrive(runs, np.ones(len(runs)), first, winner)
+    equal, heavy = winner.copy(), weights > 1
+    # a higher weight only makes a run's own arrivals earlier, so the others need not run again
+    arrive(runs[heavy], weights[heavy], first, winner)
+    return np.stack([equal, winner])
+
+
+def arrive(runs: np.ndarray, weights: np.ndarray, first: np.ndarray, winner: np.ndarray) -> None:
+    """Enters the runs in the slots at which they arrive before the first so far."""
     now, seen = np.zeros(len(runs)), 0
     while len(runs):
         more = 1 + 1500 // len(runs)
@@ -78,7 +90,6 @@ def signature(runs: np.ndarray, weights: np.ndarray) -> np.ndarray:
         now, seen = times[:, -1], seen + more
         early = now < first.max()
         runs, weights, now = runs[early], weights[early], now[early]
-    return winner
 
 
 def parity(runs: np.ndarray) -> np.ndarray:
@@ -90,7 +101,7 @@ def parity(runs: np.ndarray) -> np.ndarray:
 
 def sketch(text: str | None) -> tuple[bytes | None, int, np.ndarray | None, np.ndarray | None]:
     """Digest of a text's words, its number of different runs, their parity bits, and its
-    band hashes."""
+    different band hashes, those of equal weights first."""
     words = (text or "").lower().split()
     if not words:
         return None, 0, None, None
@@ -99,9 +110,10 @@ def sketch(text: str | None) -> tuple[bytes | None, int, np.ndarray | None, np.n
     if len(words) <= WORDS:
         return digest, len(runs), None, None
     bands = np.arange(1, BANDS + 1, dtype=np.uint64)
-    for slot in signature(runs, counts.astype(np.float64)).reshape(BANDS, SLOTS).T:
+    for slot in np.moveaxis(signature(runs, counts.astype(np.float64)).reshape(2, BANDS, SLOTS), 2, 0):
         bands = mix(bands + GOLDEN) + slot
-    return digest, len(runs), parity(runs), mix(bands).view(np.int64)
+    equal, weighted = mix(bands).view(np.int64)
+    return digest, len(runs), parity(runs), np.concatenate([equal, np.setdiff1d(weighted, equal)])
 
 
 @lru_cache(maxsize=64)
