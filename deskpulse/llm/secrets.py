@@ -2,11 +2,14 @@
 
 Known forms are matched by pattern: values assigned to a password, secret, token or API
 key, access key ids, and long hexadecimal numbers. Beyond them, every long run of letters
-and digits is tested for randomness. Its encoding (hexadecimal, base 32 or base 64) is
-inferred from its characters; then a chi-squared test of even use of the alphabet, a runs
+and digits is tested for randomness. In web addresses and paths a key follows ordinary
+words, so long parts between slashes, and between slashes, hyphens and underscores, are
+tested as well as the whole run. The encoding (hexadecimal, base 32 or base 64) is
+inferred from the characters; then a chi-squared test of even use of the alphabet, a runs
 test and a serial-correlation test each say how unlikely a random key is to look like it.
 
-A run is ordinary text if randomness is rejected; all others are reported. Long runs can
+A run or part is ordinary text if randomness is rejected; all others are reported, but for
+parts of reported ones. Long runs can
 be rejected with more certainty than short ones, so the false-discovery rate is held
 within each class of length (Benjamini-Hochberg over binned p-values of all documents).
 
@@ -28,7 +31,8 @@ KINDS = {
     "access": (r"AKIA[A-Z0-9]{12,}", 0, 16),
     "hex": (r"[0-9a-f]{32,}", 0, 32),
 }
-RANDOM = r"[A-Za-z0-9+/_-]{20,}"
+#: Long runs, their parts between slashes, and those between slashes, hyphens and underscores.
+RANDOM = (r"[A-Za-z0-9+/_-]{20,}", r"[A-Za-z0-9+_-]{20,}", r"[A-Za-z0-9+]{20,}")
 HEX = "0123456789abcdef"
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 BASE64 = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
@@ -109,14 +113,27 @@ def randomness(key: Column) -> Column:
 
 
 def possible_keys(text: Column) -> Column:
-    """Long runs with both letters and digits, each with its p-value and class of length."""
-    mixed = F.filter(matches(text, RANDOM), lambda x: x["match"].rlike("[0-9]") & x["match"].rlike("[A-Za-z]"))
-    return F.transform(mixed, lambda x: F.struct(
+    """Long runs and parts with letters, each with its p-value and class of length."""
+    found = F.array_distinct(F.concat(*(matches(text, pattern) for pattern in RANDOM)))
+    return F.transform(F.filter(found, lambda x: x["match"].rlike("[A-Za-z]")), lambda x: F.struct(
         x["start"].alias("start"), x["end"].alias("end"),
         F.floor(F.log2(F.length(x["match"]))).cast("int").alias("length"),
         F.floor(-STEPS * F.log10(F.greatest(randomness(x["match"]), F.lit(1e-30)))).cast("int").alias("step")))
 
 
+def outermost(keys: Column) -> Column:
+    """Spans of the keys that lie in no other; keys overlap only if one holds the other."""
+    ordered = F.array_sort(F.transform(keys, lambda x: F.struct(x["start"].alias("start"), (-x["end"]).alias("back"))))
+    start = F.struct(F.lit(0).alias("end"), F.array().cast("array<struct<start: int, end: int>>").alias("found"))
+
+    def add(seen: Column, x: Column) -> Column:
+        own = F.struct(x["start"].alias("start"), (-x["back"]).alias("end"))
+        longer = F.struct(own["end"].alias("end"), F.concat(seen["found"], F.array(own)).alias("found"))
+        return F.when(own["end"] > seen["end"], longer).otherwise(seen)
+
+    return F.aggregate(ordered, start, add, lambda seen: seen["found"])
+
+
 def rejection_steps(keys: DataFrame) -> DataFrame:
     """For each class of length the least step of p-values at which randomness is rejected.
     Counts by class and step are a table of at most a few thousand rows."""
@@ -138,7 +155,7 @@ def find_secrets(docs: DataFrame, keep: list[str], text: str = "text", spans: st
     limits = {row["length"]: row["limit"] for row in rejection_steps(found.select(F.inline("keys"))).collect()}
     limit = F.array(*(F.lit(limits.get(k)).cast("int") for k in range(32)))
     random = F.filter("keys", lambda x: F.coalesce(x["step"] < F.get(limit, x["length"]), F.lit(True)))
-    random = F.transform(random, lambda x: span(x, len(KINDS), "random"))
+    random = F.transform(outermost(random), lambda x: span(x, len(KINDS), "random"))
     return found.select(*(F.col("row")[c].alias(c) for c in keep if c != spans),
                         F.array_sort(F.concat("known", random)).alias(spans))
 
