@@ -32,7 +32,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without boilerplate lines; those of nothing but boilerplate go."""
     found = boilerplate.remove_boilerplate(docs, removed="_removed")
-    found = found.filter((F.col("_removed") == 0) | (F.trim("text") != ""))
+    found = found.filter((F.col("_removed") == 0) | (boilerplate.trimmed("text") != ""))
     return found.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
 
 

@@ -19,11 +19,18 @@ from pyspark.sql import functions as F
 MIN_SITES = 10
 #: Sketch size (log2 of its registers), and the share around the threshold that is counted exactly.
 SKETCH_BITS, NEAR = 12, 0.1
+#: All white space, carriage returns, tabs and no-break spaces included.
+WHITE_SPACE = "".join(c for c in map(chr, range(0x3001)) if c.isspace())
+
+
+def trimmed(text: Column | str) -> Column:
+    """A text without surrounding white space."""
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
 def text_lines(docs: DataFrame, doc_id: str, text: str, site: str) -> DataFrame:
     """One row per non-blank line with hashes of the line and of its document's text."""
-    line = F.trim("line")
+    line = trimmed("line")
     return (docs.select(F.col(doc_id).alias("doc"), F.xxhash64(text).alias("whole"), F.col(site).alias("site"),
                         F.posexplode(F.split(text, "\n")).alias("at", "line"))
             .filter(line != "")
