@@ -7,7 +7,7 @@ characters of the original text.
 
 Words are runs of letters A-Z (in either case), digits and all characters beyond ASCII.
 Defined results: a null or wordless text has no hits; a null or wordless item is never
-found; items that share a window are all reported.
+found; items that share a window are all reported; items without an id are reported as null.
 """
 
 from __future__ import annotations
@@ -39,7 +39,7 @@ def words(text: str | None) -> list[bytes]:
 class Windows:
     """The automaton over the windows of some test items."""
 
-    def __init__(self, items: Iterable[tuple[str, str]], size: int = WINDOW):
+    def __init__(self, items: Iterable[tuple[str | None, str]], size: int = WINDOW):
         owners = defaultdict(set)
         for item, text in items:
             found = words(text)
@@ -47,7 +47,7 @@ class Windows:
                 owners[b" ".join(found[k:k + size]).decode()].add(item)
         self.matches = ahocorasick.Automaton()
         for window, names in owners.items():
-            self.matches.add_word(f" {window} ", (window.count(" ") + 1, sorted(names)))
+            self.matches.add_word(f" {window} ", (window.count(" ") + 1, sorted(names, key=lambda name: (name is None, name or ""))))
         if owners:
             self.matches.make_automaton()
 
@@ -65,7 +65,7 @@ class Windows:
         for k, word in enumerate(found.split(" ")):
             at += len(word) + 1
             number[at] = k
-        runs: dict[str, list[list[int]]] = defaultdict(list)
+        runs: dict[str | None, list[list[int]]] = defaultdict(list)
         for end, (length, names) in hits:
             last = number[end]
             for item in names:
@@ -79,12 +79,12 @@ class Windows:
 
 
 @lru_cache(maxsize=8)
-def windows(items: tuple[tuple[str, str], ...], size: int) -> Windows:
+def windows(items: tuple[tuple[str | None, str], ...], size: int) -> Windows:
     """One automaton for each set of items and Python worker."""
     return Windows(items, size)
 
 
-def find_items(text: Column | str, items: tuple[tuple[str, str], ...], size: int = WINDOW) -> Column:
+def find_items(text: Column | str, items: tuple[tuple[str | None, str], ...], size: int = WINDOW) -> Column:
     """Number of words of a text, and its spans that hold windows of some items."""
 
     @F.pandas_udf(FOUND)
@@ -96,11 +96,12 @@ def find_items(text: Column | str, items: tuple[tuple[str, str], ...], size: int
 
 
 def blocks(benchmark: DataFrame, item_id: str = "item_id", text: str = "text",
-           limit: int = BLOCK_CHARS) -> list[tuple[tuple[str, str], ...]]:
+           limit: int = BLOCK_CHARS) -> list[tuple[tuple[str | None, str], ...]]:
     """The test items in blocks of bounded size. A benchmark is a small, stated set; it
     passes the driver item by item, whatever its size."""
     out, size = [[]], 0
-    for item, whole in benchmark.select(F.col(item_id).cast("string"), text).dropna().distinct().toLocalIterator():
+    items = benchmark.filter(F.col(text).isNotNull()).select(F.col(item_id).cast("string"), text).distinct()
+    for item, whole in items.toLocalIterator():
         if size + len(whole) > limit and out[-1]:
             out.append([])
             size = 0
