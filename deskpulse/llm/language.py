@@ -11,7 +11,6 @@ with score 1.
 
 from __future__ import annotations
 
-import re
 from collections import defaultdict
 from dataclasses import dataclass, field
 from itertools import combinations
@@ -35,7 +34,6 @@ UNKNOWN = "und"
 FEATURES = 4096
 #: Labelled documents of each language that the models are fitted on, on average.
 SAMPLE = 400
-LETTER = re.compile(r"[^\W\d_]")
 LETTERS = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256)).lower()
 BLOCK = 1 << 20
 
@@ -76,7 +74,7 @@ class LanguageModel:
     languages: dict[str, Choice]
 
     def predict(self, text: str | None) -> dict:
-        if not self.languages or not text or not LETTER.search(text):
+        if not self.languages or not text or not any(map(str.isalpha, text)):
             return {"lang": UNKNOWN, "score": 0.0}
         x = trigrams(text)
         family, sure = self.family.choose(x)

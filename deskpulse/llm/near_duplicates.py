@@ -31,7 +31,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from deskpulse.llm.shared import Memo, stored
+from deskpulse.llm.shared import Memo, held, stored
 
 WORDS, SIMILARITY = 5, 0.8
 #: A pair at the threshold shares one of 30 bands of 7 slots with a chance of 99.9 %.
@@ -44,7 +44,10 @@ FIRST_BANDS, PIVOTS = 4, 8
 PARITY = 16
 GOLDEN, ODD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 
-word_hashes = Memo(lambda word: int.from_bytes(blake2b(word.encode(), digest_size=8).digest(), "little"))
+
+def word_hashes() -> Memo:
+    """Hashes of words, remembered by each Python worker."""
+    return held("word hashes", lambda: Memo(lambda word: int.from_bytes(blake2b(word.encode(), digest_size=8).digest(), "little")))
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -56,7 +59,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 def shingles(words: list[str]) -> np.ndarray:
     """Hashes of all runs of five words; of all words if there are fewer."""
-    own = np.fromiter(map(word_hashes.__getitem__, words), np.uint64, len(words))
+    own = np.fromiter(map(word_hashes().__getitem__, words), np.uint64, len(words))
     runs = np.zeros(max(len(own) - WORDS + 1, min(len(own), 1)), np.uint64)
     for k in range(min(WORDS, len(own))):
         runs = mix(runs + GOLDEN) + own[k:k + len(runs)]

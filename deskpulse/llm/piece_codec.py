@@ -16,7 +16,6 @@ decoding null ids gives null.
 from __future__ import annotations
 
 import re
-from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -25,7 +24,7 @@ import sentencepiece
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from deskpulse.llm.shared import Memo
+from deskpulse.llm.shared import Memo, held
 
 SPACE = "▁"
 #: Stands for ids whose text depends on their neighbours; it is never valid UTF-8.
@@ -148,10 +147,9 @@ def pack(ids: list[int]) -> bytes:
     return np.array(ids, "<u4").tobytes()
 
 
-@lru_cache(maxsize=2)
 def codec(model: bytes) -> PieceCodec:
     """One codec for each model and Python worker."""
-    return PieceCodec(model)
+    return held(("pieces", model), lambda: PieceCodec(model))
 
 
 def encode(text: Column | str, model: bytes) -> Column:
@@ -172,3 +170,15 @@ def decode(ids: Column | str, model: bytes) -> Column:
         return packed.map(codec(model).decode)
 
     return decoded(ids)
+
+
+def encode_and_decode(text: Column | str, model: bytes) -> Column:
+    """The ids of each whole text as in `encode`, and the text they decode to, in one pass."""
+
+    @F.pandas_udf("struct<ids: binary, text: string>")
+    def both(texts: pd.Series) -> pd.DataFrame:
+        own = codec(model)
+        ids = texts.map(own.encode)
+        return pd.DataFrame({"ids": ids, "text": ids.map(own.decode)})
+
+    return both(text)

@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 from deskpulse.llm import (
     boilerplate,
     decontaminate,
+    fill_in_middle,
+    filter_audit,
     fingerprint,
     language,
     likelihood,
     near_duplicates,
     piece_codec,
     repeated_passages,
+    run_join,
     secrets,
     token_files,
 )
@@ -33,10 +36,10 @@ def id_remainder(divisor: int) -> Column:
 def piece_encoding(spark: SparkSession, folder: str) -> DataFrame:
     """SentencePiece ids of each text, and the text they decode to, as digests."""
     model = read_model("piece_bpe_32k.model")
-    found = documents(spark, folder).select("doc_id", piece_codec.encode("text", model).alias("ids"))
-    return found.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-                        F.sha2("ids", 256).alias("ids_sha256"),
-                        F.sha2(piece_codec.decode("ids", model), 256).alias("decoded_sha256"))
+    found = documents(spark, folder).select(
+        "doc_id", piece_codec.encode_and_decode("text", read_model("piece_bpe_32k.model")).alias("found"))
+    return found.select("doc_id", (F.octet_length("found.ids") / 4).cast("long").alias("n_tokens"),
+                        F.sha2("found.ids", 256).alias("ids_sha256"), F.sha2("found.text", 256).alias("decoded_sha256"))
 
 
 def token_file_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,3 +121,21 @@ def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, x: n + x["end"] - x["start"])
     return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
                         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters keep and remove per source, in every order."""
+    return filter_audit.audit_filters(documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet"))
+
+
+def shared_run_components(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of documents that each document is joined to by shared word runs."""
+    return run_join.join_documents(documents(spark, folder)).select("doc_id", F.col("runs").alias("n_shingles"), "component_id")
+
+
+def fill_in_middle_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document rearranged for fill-in-the-middle training, and restored, as digests."""
+    docs = documents(spark, folder)
+    return fill_in_middle.digests(fill_in_middle.output_pieces(docs)).select(
+        F.col("about.doc").cast(docs.schema["doc_id"].dataType).alias("doc_id"), F.col("about.units").alias("n"),
+        "about.form", "about.prefix_chars", "about.middle_chars", "output_sha256", "restored_sha256")

@@ -35,6 +35,18 @@ class Memo(dict):
         self[key] = value
 
 
+_held: dict = {}
+
+
+def held(name, make):
+    """What an operator keeps in a Python worker between batches, made on first use. Workers
+    serve one operator after the other, so what another one kept is dropped first."""
+    if name not in _held:
+        _held.clear()
+        _held[name] = make()
+    return _held[name]
+
+
 def read_model(name: str, folder: str | None = None) -> bytes:
     """A tokenizer file's bytes, from `folder` or the one TOKENIZER_DIR names."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
