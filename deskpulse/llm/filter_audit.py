@@ -1,10 +1,11 @@
 """How quality filters interact: what each removes, alone and after others, in every order.
 
 The words of the corpus become a sparse document-term matrix. Each task turns its documents
-into shards of compressed sparse rows over the shard's own words; one dictionary numbers
-all different words of the corpus, and each shard's columns are renumbered by it once, so a
-word in every document costs one row a shard, not one a document. Row sums (words) and
-nonzero counts (different words) decide the filters on length and repetition.
+into shards of compressed sparse rows over the shard's own words. One dictionary numbers all
+different words of the corpus, bucket by bucket in order of the words; a shard holds its
+words in the same order, so it takes over their numbers as a sorted list, and a word in every
+document costs one row a shard, not one a document. Row sums (words) and nonzero counts
+(different words) decide the filters on length and repetition.
 
 Filters only look at a text, so all documents with the same text fail the same ones, but
 for the filter on copies. Copies are therefore counted (all documents less one original
@@ -24,11 +25,13 @@ from collections import Counter
 from collections.abc import Iterator
 from itertools import permutations
 from math import factorial
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from deskpulse.llm.shared import stored
 
@@ -37,12 +40,13 @@ FILTERS = "ABCDE"
 COPY = 1 << FILTERS.index("E")
 MIN_WORDS, MIN_DISTINCT_PERCENT, MAX_CAPITAL_PERCENT, SYMBOLS = 50, 65, 5, "[#$%&*|]"
 #: Bytes of text in a shard, unless one document has more.
-SHARD_BYTES = 8 << 20
-SHARD = "rows array<struct<{row}>>, starts array<int>, columns array<int>, counts array<int>, words array<binary>"
+SHARD_BYTES = 32 << 20
+SHARD = "rows array<struct<{row}>>, starts array<int>, columns array<{column}>, counts array<int>"
 
 
 def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Shards of compressed sparse rows, whose columns are places in the shard's own words."""
+    """Shards of compressed sparse rows, whose columns are places in the shard's own words,
+    which are sorted by bucket and word."""
     for batch in batches:
         texts = [(text or "").encode() for text in batch["text"].to_pylist()]
         shard = np.cumsum([len(text) for text in texts]) // SHARD_BYTES
@@ -55,10 +59,13 @@ def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 columns.append(np.fromiter((own.setdefault(word, len(own)) for word in found), np.int32, len(found)))
                 counts.append(np.fromiter(found.values(), np.int32, len(found)))
                 starts.append(starts[-1] + len(found))
+            words = sorted(own, key=lambda word: (crc32(word) >> 16, word))
+            place = np.empty(len(own), np.int32)
+            place[[own[word] for word in words]] = np.arange(len(own))
             yield pa.RecordBatch.from_arrays([
                 one_list(batch["row"].slice(begin, end - begin)), one_list(pa.array(starts, pa.int32())),
-                one_list(pa.array(np.concatenate(columns))), one_list(pa.array(np.concatenate(counts))),
-                one_list(pa.array(list(own), pa.binary()))], ["rows", "starts", "columns", "counts", "words"])
+                one_list(pa.array(place[np.concatenate(columns)])), one_list(pa.array(np.concatenate(counts))),
+                one_list(pa.array(words, pa.binary()))], ["rows", "starts", "columns", "counts", "words"])
 
 
 def one_list(values: pa.Array) -> pa.ListArray:
@@ -66,34 +73,46 @@ def one_list(values: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
 
 
-def dictionary(words: DataFrame) -> DataFrame:
-    """Each different word with a number from 0 on, without gaps."""
-    place = F.monotonically_increasing_id()
-    found = stored(words.select("word").distinct().select(
-        "word", F.shiftright(place, 33).alias("part"), place.bitwiseAND((1 << 33) - 1).alias("place")), "dictionary")
-    parts = found.groupBy("part").agg(F.count("*").alias("size"))  # one row a partition
-    before = F.sum("size").over(Window.orderBy("part")) - F.col("size")
-    return found.join(F.broadcast(parts.select("part", before.alias("before"))), "part").select(
-        "word", (F.col("before") + F.col("place")).alias("word_id"))
+def number_words(words: DataFrame) -> DataFrame:
+    """The rows (`shard`, `word`) with `word_id`, the word's bucket and its rank there. The
+    same words always get the same numbers."""
+    bucket = F.shiftright(F.crc32("word"), 16)
+    rank = F.dense_rank().over(Window.partitionBy("bucket").orderBy("word")).cast("long")
+    return words.withColumn("bucket", bucket).withColumn("word_id", F.shiftleft("bucket", 40) + rank).drop("bucket")
+
+
+def number_columns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Shards whose columns are numbers of words instead of places in their own words."""
+    for batch in batches:
+        for k in range(len(batch)):
+            shard = batch.slice(k, 1)
+            numbers, places = (shard[c][0].values.to_numpy() for c in ("words", "columns"))
+            yield pa.RecordBatch.from_arrays(
+                [shard["rows"], shard["starts"], one_list(pa.array(numbers[places])), shard["counts"]],
+                ["rows", "starts", "columns", "counts"])
 
 
 def term_matrix(docs: DataFrame, text: str, **row: Column) -> DataFrame:
     """The document-term matrix in shards: `rows` (the given columns of each document),
-    `starts`, `columns` (numbers in the dictionary of all words) and `counts`."""
-    rows = docs.select(F.col(text).alias("text"), F.struct(*[c.alias(name) for name, c in row.items()]).alias("row"))
-    fields = ", ".join(f"{f.name}: {f.dataType.simpleString()}" for f in rows.schema["row"].dataType)
-    shards = stored(rows.mapInArrow(count_words, SHARD.format(row=fields))
+    `starts`, `columns` (numbers of words in the whole corpus) and `counts`."""
+    docs = docs.select(F.col(text).alias("text"), F.struct(*[c.alias(name) for name, c in row.items()]).alias("row"))
+    fields = field_list(docs.schema["row"].dataType)
+    shards = stored(docs.mapInArrow(count_words, SHARD.format(row=fields, column="int") + ", words array<binary>")
                     .withColumn("shard", F.monotonically_increasing_id()), "shards")
-    words = shards.select("shard", F.posexplode("words").alias("place", "word"))
-    numbers = (words.join(dictionary(words), "word").groupBy("shard")
-               .agg(F.array_sort(F.collect_list(F.struct("place", "word_id"))).alias("ids")))
-    number = F.transform("columns", lambda c: F.get("ids", c)["word_id"])
-    return shards.join(numbers, "shard", "left").select("rows", "starts", number.alias("columns"), "counts")
+    numbers = (number_words(shards.select("shard", F.explode("words").alias("word"))).groupBy("shard")
+               .agg(F.array_sort(F.collect_list("word_id")).alias("words")))
+    none = F.array().cast("array<bigint>")
+    return (shards.drop("words").join(numbers, "shard", "left").withColumn("words", F.coalesce("words", none)).drop("shard")
+            .mapInArrow(number_columns, SHARD.format(row=fields, column="long")))
+
+
+def field_list(struct: StructType) -> str:
+    return ", ".join(f"{f.name}: {f.dataType.simpleString()}" for f in struct)
 
 
 def row_totals(matrix: DataFrame) -> DataFrame:
     """The documents of a matrix with `words` (row sum) and `distinct_words` (nonzero count)."""
-    fields = matrix.schema["rows"].dataType.elementType
+    fields = field_list(matrix.schema["rows"].dataType.elementType)
 
     def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -106,8 +125,7 @@ def row_totals(matrix: DataFrame) -> DataFrame:
                     [rows.values, pa.array(np.diff(sums)), pa.array(np.diff(starts).astype(np.int64))],
                     ["row", "words", "distinct_words"])
 
-    return matrix.mapInArrow(totals, f"row struct<{', '.join(f'{f.name}: {f.dataType.simpleString()}' for f in fields)}>, "
-                                      "words long, distinct_words long").select("row.*", "words", "distinct_words")
+    return matrix.mapInArrow(totals, f"row struct<{fields}>, words long, distinct_words long").select("row.*", "words", "distinct_words")
 
 
 def failed_filters(docs: DataFrame, doc_id: str, text: str, group: str) -> DataFrame:

@@ -24,7 +24,7 @@ def test_matrix_holds_every_word_once(spark):
         for k, row in enumerate(shard["rows"]):
             own = slice(*shard["starts"][k:k + 2])
             counts[row["id"]] = dict(zip(shard["columns"][own], shard["counts"][own], strict=True))
-    assert {column for row in counts.values() for column in row} == {0, 1, 2}
+    assert len({column for row in counts.values() for column in row}) == 3
     assert (sorted(counts[1].values()), counts[2], sorted(counts[3].values())) == ([1, 2], {}, [1, 1])
     assert len(counts[1].keys() & counts[3].keys()) == 1
 
