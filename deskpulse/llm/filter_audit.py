@@ -21,7 +21,7 @@ a document count if one of them holds; an empty table gives no rows.
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from itertools import permutations
 from math import factorial
@@ -40,8 +40,8 @@ FILTERS = "ABCDE"
 COPY = 1 << FILTERS.index("E")
 MIN_WORDS, MIN_DISTINCT_PERCENT, MAX_CAPITAL_PERCENT, SYMBOLS = 50, 65, 5, "[#$%&*|]"
 #: Bytes of text in a shard, unless one document has more.
-SHARD_BYTES = 32 << 20
-SHARD = "rows array<struct<{row}>>, starts array<int>, columns array<{column}>, counts array<int>"
+SHARD_BYTES = 8 << 20
+SHARD = "rows array<struct<{row}>>, starts binary, columns binary, counts binary"
 
 
 def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -52,20 +52,21 @@ def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = np.cumsum([len(text) for text in texts]) // SHARD_BYTES
         first = [*np.flatnonzero(np.diff(shard, prepend=-1)).tolist(), len(texts)]
         for begin, end in zip(first, first[1:], strict=False):
-            own: dict[bytes, int] = {}
+            own: defaultdict[bytes, int] = defaultdict()
+            own.default_factory = own.__len__  # a new word gets the next number
             starts, columns, counts = [0], [], []
             for text in texts[begin:end]:
                 found = Counter(text.split())  # bytes are split at ASCII white space only
-                columns.append(np.fromiter((own.setdefault(word, len(own)) for word in found), np.int32, len(found)))
+                columns.append(np.fromiter(map(own.__getitem__, found), np.int32, len(found)))
                 counts.append(np.fromiter(found.values(), np.int32, len(found)))
                 starts.append(starts[-1] + len(found))
             words = sorted(own, key=lambda word: (crc32(word) >> 16, word))
             place = np.empty(len(own), np.int32)
-            place[[own[word] for word in words]] = np.arange(len(own))
-            yield pa.RecordBatch.from_arrays([
-                one_list(batch["row"].slice(begin, end - begin)), one_list(pa.array(starts, pa.int32())),
-                one_list(pa.array(place[np.concatenate(columns)])), one_list(pa.array(np.concatenate(counts))),
-                one_list(pa.array(words, pa.binary()))], ["rows", "starts", "columns", "counts", "words"])
+            place[np.fromiter(map(own.__getitem__, words), np.int32, len(own))] = np.arange(len(own))
+            arrays = np.array(starts, np.int32), place[np.concatenate(columns)], np.concatenate(counts)
+            yield pa.RecordBatch.from_arrays(
+                [one_list(batch["row"].slice(begin, end - begin)), *(pa.array([x.tobytes()]) for x in arrays),
+                 one_list(pa.array(words, pa.binary()))], ["rows", "starts", "columns", "counts", "words"])
 
 
 def one_list(values: pa.Array) -> pa.ListArray:
@@ -86,24 +87,24 @@ def number_columns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch in batches:
         for k in range(len(batch)):
             shard = batch.slice(k, 1)
-            numbers, places = (shard[c][0].values.to_numpy() for c in ("words", "columns"))
-            yield pa.RecordBatch.from_arrays(
-                [shard["rows"], shard["starts"], one_list(pa.array(numbers[places])), shard["counts"]],
-                ["rows", "starts", "columns", "counts"])
+            numbers = shard["words"][0].values.to_numpy()[np.frombuffer(shard["columns"][0].as_buffer(), np.int32)]
+            yield pa.RecordBatch.from_arrays([shard["rows"], shard["starts"], pa.array([numbers.tobytes()]), shard["counts"]],
+                                             ["rows", "starts", "columns", "counts"])
 
 
 def term_matrix(docs: DataFrame, text: str, **row: Column) -> DataFrame:
-    """The document-term matrix in shards: `rows` (the given columns of each document),
-    `starts`, `columns` (numbers of words in the whole corpus) and `counts`."""
+    """The document-term matrix in shards: `rows` (the given columns of each document) and,
+    packed, `starts` (32-bit integers), `columns` (numbers of words in the whole corpus, 64-bit)
+    and `counts` (32-bit)."""
     docs = docs.select(F.col(text).alias("text"), F.struct(*[c.alias(name) for name, c in row.items()]).alias("row"))
     fields = field_list(docs.schema["row"].dataType)
-    shards = stored(docs.mapInArrow(count_words, SHARD.format(row=fields, column="int") + ", words array<binary>")
+    shards = stored(docs.mapInArrow(count_words, SHARD.format(row=fields) + ", words array<binary>")
                     .withColumn("shard", F.monotonically_increasing_id()), "shards")
     numbers = (number_words(shards.select("shard", F.explode("words").alias("word"))).groupBy("shard")
                .agg(F.array_sort(F.collect_list("word_id")).alias("words")))
     none = F.array().cast("array<bigint>")
     return (shards.drop("words").join(numbers, "shard", "left").withColumn("words", F.coalesce("words", none)).drop("shard")
-            .mapInArrow(number_columns, SHARD.format(row=fields, column="long")))
+            .mapInArrow(number_columns, SHARD.format(row=fields)))
 
 
 def field_list(struct: StructType) -> str:
@@ -117,10 +118,10 @@ def row_totals(matrix: DataFrame) -> DataFrame:
     def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, starts, columns, counts in zip(*batch.columns, strict=True):
-                if len(columns) != len(counts):
+                starts, counts = (np.frombuffer(x.as_buffer(), np.int32) for x in (starts, counts))
+                if 8 * len(counts) != len(columns.as_buffer()):
                     raise ValueError("a shard's columns and counts differ in length")
-                starts = starts.values.to_numpy()
-                sums = np.concatenate([[0], np.cumsum(counts.values.to_numpy(), dtype=np.int64)])[starts]
+                sums = np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])[starts]
                 yield pa.RecordBatch.from_arrays(
                     [rows.values, pa.array(np.diff(sums)), pa.array(np.diff(starts).astype(np.int64))],
                     ["row", "words", "distinct_words"])

@@ -140,15 +140,15 @@ def remaining_pairs(members: DataFrame, sets: DataFrame, known: DataFrame) -> Da
             .select(*ordered("f.id", "m.id")).distinct())
 
 
-def link_sets(docs: DataFrame, sets: DataFrame, signed: DataFrame) -> DataFrame:
-    """Components (`id`, `label`) of linked sets (`id`, `row`, `n`, `parity`) by signature rows (`id`, `n`, `signature`)."""
+def link_sets(docs: DataFrame, sets: DataFrame, signed: DataFrame, bits: DataFrame) -> DataFrame:
+    """Components (`id`, `label`) of linked sets (`id`, `row`, `n`) by signature rows (`id`,
+    `signature`) and parity bits (`row`, `parity`)."""
     @F.pandas_udf("boolean")
     def verified(a: pd.Series, b: pd.Series) -> pd.Series:
         return pd.Series([linked(x, y) for x, y in zip(a, b, strict=True)], dtype="bool")
 
-    shared = stored(signed.groupBy("signature").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.count("*").alias("size"))
-                    .filter("low < high").select("signature", "size"), "shared-signatures")
-    members = stored(signed.join(shared, "signature"), "members")
+    shared = stored(signed.groupBy("signature").count().filter("count > 1").withColumnRenamed("count", "size"), "shared-signatures")
+    members = stored(signed.join(shared, "signature").join(sets.select("id", "n"), "id"), "members")
     wanted = members.select("id").distinct().join(sets, "id").select("id", "row")
     texts = stored(docs.join(wanted, "row").select("id", "text").dropDuplicates(["id"]), "texts")
 
@@ -158,7 +158,7 @@ def link_sets(docs: DataFrame, sets: DataFrame, signed: DataFrame) -> DataFrame:
         return stored(pairs.filter(verified("text_a", "text_b")).select("a", "b"), "links")
 
     first = links(central_pairs(members))
-    rest = links(remaining_pairs(members, sets, components(first)))
+    rest = links(remaining_pairs(members, sets.join(bits, "row"), components(first)))
     return components(first.union(rest))
 
 
@@ -172,11 +172,12 @@ def join_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     own = docs.select(F.col(doc_id).alias("doc"), F.col(text).alias("text"), row_id(doc_id, text).alias("row"))
     rows = stored(own.select("doc", "row", sketched("text").alias("s")).select("doc", "row", "s.*"), "run-sets")
     sets = stored(rows.filter("digest is not null").groupBy("digest").agg(
-        F.min("doc").alias("least"), F.min(F.struct("row", "n", "parity")).alias("s"))
-        .select(F.monotonically_increasing_id().alias("id"), "digest", "least", "s.*"), "different-sets")
-    signed = rows.select("row", "signatures").join(sets.select("id", "row", "n"), "row").select(
-        "id", "n", F.explode("signatures").alias("signature"))
-    found = sets.join(link_sets(own.select("row", "text"), sets, signed), "id", "left").withColumn(
+        F.min("doc").alias("least"), F.min("row").alias("row"), F.min("n").alias("n"))
+        .withColumn("id", F.monotonically_increasing_id()), "different-sets")
+    signed = rows.select("row", "signatures").join(sets.select("id", "row"), "row").select(
+        "id", F.explode("signatures").alias("signature"))
+    bits = rows.select("row", "parity").dropDuplicates(["row"])
+    found = sets.join(link_sets(own.select("row", "text"), sets, signed, bits), "id", "left").withColumn(
         "label", F.coalesce("label", "id"))
     heads = found.groupBy("label").agg(F.min("least").alias("component_id"))
     heads = found.select("digest", "label").join(heads, "label").select("digest", "component_id")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from deskpulse.llm import fill_in_middle, filter_audit, run_join
@@ -21,9 +22,11 @@ def test_matrix_holds_every_word_once(spark):
     shards = filter_audit.term_matrix(docs, "text", id=F.col("doc_id")).collect()
     counts = {}
     for shard in shards:
+        starts, numbers = np.frombuffer(shard["starts"], np.int32), np.frombuffer(shard["counts"], np.int32)
+        columns = np.frombuffer(shard["columns"], np.int64)
         for k, row in enumerate(shard["rows"]):
-            own = slice(*shard["starts"][k:k + 2])
-            counts[row["id"]] = dict(zip(shard["columns"][own], shard["counts"][own], strict=True))
+            own = slice(*starts[k:k + 2])
+            counts[row["id"]] = dict(zip(columns[own].tolist(), numbers[own].tolist(), strict=True))
     assert len({column for row in counts.values() for column in row}) == 3
     assert (sorted(counts[1].values()), counts[2], sorted(counts[3].values())) == ([1, 2], {}, [1, 1])
     assert len(counts[1].keys() & counts[3].keys()) == 1
