@@ -13,21 +13,28 @@ import hashlib
 import os
 from datetime import timedelta
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskpulse.config import output_root, session_as_of, use_utc
 from deskpulse.operators import actions as N
+from deskpulse.operators import breaches as B
 from deskpulse.operators import entities as L
 from deskpulse.operators import features as FE
+from deskpulse.operators import history as H
+from deskpulse.operators import matching as MT
 from deskpulse.operators import model as M
 from deskpulse.operators import quality as Q
 from deskpulse.operators import questions as QN
 from deskpulse.operators import reports as R
+from deskpulse.operators import snapshots as SN
 from deskpulse.operators import text as TX
+from deskpulse.plans import sql_api
 from deskpulse.sources import catalog as CAT
 from deskpulse.sources import csv_io as CSV
-from deskpulse.sources.tables import Tables, read_if_stored, read_tables
+from deskpulse.sources import merge as MG
+from deskpulse.sources.tables import Tables, read_if_stored, read_tables, written
 from deskpulse.streaming import jobs as ST
 
 
@@ -91,6 +98,14 @@ def at_risk_accounts(spark, path): return _run(R.at_risk_accounts, spark, path)
 def churn_by_segment(spark, path): return _run_static(R.churn_by_segment, spark, path)
 
 
+# --- history ---------------------------------------------------------------------
+
+def agent_reply_times(spark, path): return _run_static(H.agent_reply_times, spark, path)
+def backlog_history(spark, path): return _run(H.backlog_history, spark, path)
+def explain_nps_change(spark, path): return _run(H.explain_nps_change, spark, path)
+def company_health_trend(spark, path): return _run(H.company_health_trend, spark, path)
+
+
 # --- entity lookups (None = every entity) ------------------------------------------
 
 
@@ -121,6 +136,11 @@ def get_agent_info(spark, path): return L.get_agent_info(tables(spark, path), No
 def company_overview_by_name(spark, path): return L.company_overview_by_name(tables(spark, path), _lookup_name(spark))
 
 
+def publish_sql_functions(spark, path):
+    """Make the lookups callable from SQL and show how many rows each returns."""
+    return sql_api.describe_functions(spark, tables(spark, path), session_as_of(spark), _lookup_name(spark))
+
+
 # --- next best action ---------------------------------------------------------------
 
 def similar_tickets(spark, path): return N.similar_tickets(tables(spark, path), _lookup_ticket(spark))
@@ -129,6 +149,7 @@ def proven_solutions(spark, path): return N.proven_solutions(tables(spark, path)
 def rank_solutions(spark, path): return N.rank_solutions(tables(spark, path))
 def best_agents(spark, path): return N.best_agents(tables(spark, path), session_as_of(spark))
 def expected_resolution(spark, path): return N.expected_resolution(tables(spark, path))
+def match_tickets_by_text(spark, path): return MT.match_tickets_by_text(tables(spark, path))
 
 
 # --- features ---------------------------------------------------------------------------
@@ -192,6 +213,17 @@ def read_features(spark, path):
     return FE.read_features(spark, store, as_of - timedelta(days=1))
 
 
+def backfill_feature_snapshots(spark, path):
+    """Store the monthly snapshots of the past year (each replaced on rerun, others kept)
+    and rewrite the monthly training table from the newest; return the stored snapshots."""
+    t = tables(spark, path)
+    dates = SN.month_starts(session_as_of(spark))
+    stored = SN.store_snapshots(SN.monthly_snapshots(t, dates), _store(spark, path, "monthly_snapshots"))
+    SN.labelled_snapshot(stored, t.companies, dates[-1]).write.mode("overwrite").parquet(
+        _store(spark, path, "monthly_training_data"))
+    return stored
+
+
 # --- churn model --------------------------------------------------------------------------
 
 def _training_data(spark, path):
@@ -223,7 +255,6 @@ def _model(spark, path):
     """The churn forest for the labelled companies at ``path``: loaded when
     stored for the same rows, else trained on the train split and saved.  Its
     test metrics are written last and mark it as complete."""
-    from pyspark.ml import PipelineModel
     name = _training_data(spark, path)[1]
     target = _store(spark, path, f"models/churn_forest/{name}")
     metrics = _store(spark, path, f"models/churn_forest_metrics/{name}")
@@ -255,6 +286,16 @@ def select_churn_model(spark, path):
     return trials
 
 
+def predict_sla_breaches(spark, path):
+    """Train the breach model on finished tickets, save it with its test metrics, and score
+    the test and active tickets with the saved model."""
+    inputs = written(B.breach_inputs(tables(spark, path), session_as_of(spark)), "breach-inputs")
+    B.train_breach_model(inputs).write().overwrite().save(_store(spark, path, "models/sla_breach"))
+    scored = written(B.score_tickets(PipelineModel.load(_store(spark, path, "models/sla_breach")), inputs), "breach-scores")
+    B.breach_metrics(scored).write.mode("overwrite").parquet(_store(spark, path, "models/sla_breach_metrics"))
+    return scored
+
+
 def score_companies(spark, path):
     t = tables(spark, path)
     scored = M.score_companies(_model(spark, path), FE.simple_features(t), session_as_of(spark))
@@ -304,6 +345,13 @@ def ingest_ticket_files(spark, path):
     return CSV.ingest_ticket_files(raw, _store(spark, path, "ingest"))
 
 
+def merge_ticket_updates(spark, path):
+    """Merge the landing rows into the tickets and return the new version of the table."""
+    t = tables(spark, path)
+    raw = spark.read.parquet(f"{path.rstrip('/')}/ticket_landing.parquet")
+    return MG.merge_ticket_updates(t.tickets, raw, _store(spark, path, "merged_tickets"))
+
+
 def export_csv(spark, path):
     t = tables(spark, path)
     return CSV.export_csv(t.tickets, _store(spark, path, "export/tickets_csv"))

@@ -8,6 +8,7 @@ de-duplication shuffle is keyed on a near-unique id, so it never skews.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, replace
 from typing import Optional, Sequence
 
@@ -15,6 +16,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskpulse.config import output_root
+
 SUPPORT_TABLES = ("companies", "customers", "agents", "tickets", "ticket_interactions")
 
 KEYS = {
@@ -92,6 +95,14 @@ def read_if_stored(spark: SparkSession, path: str) -> Optional[DataFrame]:
         raise
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """The rows stored under the output root and read back, for results that several steps
+    read: they are computed once, and a lost executor costs a re-read."""
+    path = f"{output_root(df.sparkSession)}/steps/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_tables(spark: SparkSession, path: str) -> Tables:
     """Read ``{path}/{name}.parquet`` for every support table."""
 

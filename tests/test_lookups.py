@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from deskpulse.operators import entities as L
-from deskpulse.plans import sql_api
+from deskpulse.plans import jobs, sql_api
 from deskpulse.sources.tables import read_tables
 from tests.helpers import assert_rows_equal
 
@@ -61,3 +61,13 @@ def test_ticket_details_follow_the_tables(tables):
         last = max(own, key=lambda m: (m["interaction_timestamp"], m["interaction_id"]), default=None)
         assert row["interaction_count"] == len(own)
         assert row["last_interaction_author_name"] == (last and last["author_name"])
+
+
+def test_published_functions_return_the_rows_of_the_lookups(spark, sf001):
+    found = {r["function_name"]: (r["all_rows"], r["example_rows"]) for r in jobs.publish_sql_functions(spark, sf001).collect()}
+    assert len(found) == 9
+    for name, (every, example) in found.items():
+        if name != "get_company_id_by_name":
+            assert every == getattr(jobs, name)(spark, sf001).count() > example >= 0
+    assert found["get_company_id_by_name"] == (jobs.tables(spark, sf001).companies.count(), jobs.get_company_id_by_name(spark, sf001).count())
+    assert spark.sql("SELECT * FROM get_company_info('no such id')").isEmpty()

@@ -11,7 +11,8 @@ from deskpulse.plans import jobs
 SKIP = {"tables", "build_churn_features", "refresh_churn_features", "read_features", "train_churn_model",
         "select_churn_model", "score_companies", "feature_importance", "ingest_ticket_files", "export_csv",
         "load_support_tables", "cluster_tables", "publish_analysis_tables", "ticket_conversations",
-        "stratified_split", "classify_tickets"}
+        "stratified_split", "classify_tickets", "backfill_feature_snapshots",
+        "predict_sla_breaches", "merge_ticket_updates", "written"}
 BATCH_JOBS = sorted(n for n, f in vars(jobs).items()
                     if inspect.isfunction(f) and f.__module__ == jobs.__name__ and not n.startswith("_")
                     and not n.endswith("_from") and n not in SKIP and n != "stream_paths")

@@ -5,15 +5,15 @@ import os
 import duckdb
 import pytest
 
-from deskpulse.operators import entities_sql, features_sql, questions_sql, reports_sql
+from deskpulse.operators import entities_sql, features_sql, history_sql, questions_sql, reports_sql
 from deskpulse.plans import jobs
 from tests.helpers import assert_rows_equal
 
 ORACLE_SQL = {**reports_sql.ORACLE_SQL, **entities_sql.ORACLE_SQL, **features_sql.ORACLE_SQL,
-              **questions_sql.ORACLE_SQL}
+              **questions_sql.ORACLE_SQL, **history_sql.ORACLE_SQL}
 TABLES = ["companies", "customers", "agents", "tickets", "ticket_interactions"]
-# Reports whose row order is not fully determined by their sort keys.
-UNORDERED = {"table_counts"}
+# Reports without a fully determined row order.
+UNORDERED = {"table_counts", *history_sql.ORACLE_SQL}
 
 
 _CONNECTIONS = {}
