@@ -5,7 +5,7 @@
 Each stage takes and returns documents (doc_id, text, lang, source, n_chars) and works on
 all that the stage before it kept:
 
-1. language ID rejects documents in no recognisable language;
+1. language ID rejects documents without text in any language: null ones and those without a letter;
 2. line de-duplication takes out lines that many sites repeat, but for their first use,
    and drops documents that held nothing else;
 3. near-duplicate removal keeps one document of each group of copies and near copies;
@@ -19,20 +19,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskpulse.llm import boilerplate, decontaminate, language, near_duplicates, piece_codec
-from deskpulse.llm.shared import read_model, stored
+from deskpulse.llm.shared import read_model, stored, unused_name
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents with a recognised language, by a model of the labelled ones."""
+    """Documents that a model of the labelled ones gives a language; all but those without a letter."""
     model = language.train(docs)
-    found = docs.withColumn("_found", language.identify("text", model))
-    return found.filter(F.col("_found.lang") != language.UNKNOWN).select(*docs.columns)
+    return docs.filter(language.identify("text", model)["lang"] != language.UNKNOWN)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without boilerplate lines; those of nothing but boilerplate go."""
-    found = boilerplate.remove_boilerplate(docs, removed="_removed")
-    found = found.filter((F.col("_removed") == 0) | (boilerplate.trimmed("text") != ""))
+    removed = unused_name(docs, "removed")
+    found = boilerplate.remove_boilerplate(docs, removed=removed)
+    found = found.filter((F.col(removed) == 0) | (boilerplate.trimmed("text") != ""))
     return found.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
 
 

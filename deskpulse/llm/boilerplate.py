@@ -32,7 +32,8 @@ def text_lines(docs: DataFrame, doc_id: str, text: str, site: str) -> DataFrame:
     """One row per non-blank line with hashes of the line and of its document's text."""
     line = trimmed("line")
     return (docs.select(F.col(doc_id).alias("doc"), F.xxhash64(text).alias("whole"), F.col(site).alias("site"),
-                        F.posexplode(F.split(text, "\n")).alias("at", "line"))
+                        F.split(text, "\n").alias("lines"))  # hashed before lines become rows, so once
+            .select("doc", "whole", "site", F.posexplode("lines").alias("at", "line"))
             .filter(line != "")
             .select("doc", "whole", "site", "at", F.xxhash64(line).alias("hash"), F.crc32(line).alias("check")))
 
@@ -62,15 +63,16 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES, doc_id: str
             .filter(~place.eqNullSafe(F.col("first")))
             .groupBy("doc", "whole").agg(F.collect_set("at").alias("drop")))
     own = docs.select(F.struct(*docs.columns).alias("row"), F.col(doc_id).alias("id"), F.xxhash64(text).alias("hash"))
-    found = own.join(drop, F.col("id").eqNullSafe(F.col("doc")) & (F.col("hash") == F.col("whole")), "left")
-    columns = [kept_lines(F.col("row")[text], F.col("drop")).alias(c) if c == text else F.col("row")[c].alias(c)
+    found = own.join(drop, F.col("id").eqNullSafe(F.col("doc")) & (F.col("hash") == F.col("whole")), "left").select(
+        "row", "drop", F.when(F.col("drop").isNotNull(), F.split(F.col("row")[text], "\n")).alias("lines"))
+    columns = [F.coalesce(kept_lines("lines", "drop"), F.col("row")[c]).alias(c) if c == text else F.col("row")[c].alias(c)
                for c in docs.columns if c != removed]
     if removed:
         columns.append(F.coalesce(F.size("drop"), F.lit(0)).alias(removed))
     return found.select(*columns)
 
 
-def kept_lines(text: Column, drop: Column) -> Column:
-    """A text without the lines of the given numbers."""
-    kept = F.filter(F.split(text, "\n"), lambda _, at: ~F.array_contains(drop, at))
-    return F.when(drop.isNull(), text).otherwise(F.array_join(kept, "\n"))
+def kept_lines(lines: str, drop: str) -> Column:
+    """A text from its lines without those of the given numbers, which are left out by a hash set."""
+    numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), drop)
+    return F.array_join(F.transform(numbers, lambda k: F.get(lines, k)), "\n")

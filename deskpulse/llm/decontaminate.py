@@ -22,6 +22,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deskpulse.llm.shared import unused_name
+
 WINDOW = 10
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 #: Lower-cases letters and turns ASCII characters outside words into spaces.
@@ -115,7 +117,7 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, text: str = "text", sp
     """The documents with their number of words and the spans that hold text of test
     items: item id, first and last word (from 0), start and end character (end
     exclusive). Columns of those names are replaced."""
-    found = {f"_search_{k}": find_items(text, items, size) for k, items in enumerate(blocks(benchmark))}
+    found = {unused_name(docs, f"search_{k}"): find_items(text, items, size) for k, items in enumerate(blocks(benchmark))}
     docs, searches = docs.withColumns(found), list(found)
     return docs.withColumns({n_words: F.col(searches[0])["words"],
                              spans: F.concat(*(F.col(c)["spans"] for c in searches))}).drop(*searches)
@@ -128,5 +130,6 @@ def hit_words(spans: Column | str) -> Column:
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
     """Only the documents that hold no window of a test item."""
-    found = find_benchmark(docs, benchmark, text, "_spans")
-    return found.filter(F.size("_spans") == 0).select(*docs.columns)
+    spans, n_words = (unused_name(docs, name) for name in ("spans", "n_words"))
+    found = find_benchmark(docs, benchmark, text, spans, n_words)
+    return found.filter(F.size(spans) == 0).select(*docs.columns)

@@ -29,6 +29,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -48,15 +49,15 @@ def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Shards of compressed sparse rows, whose columns are places in the shard's own words,
     which are sorted by bucket and word."""
     for batch in batches:
-        texts = [(text or "").encode() for text in batch["text"].to_pylist()]
-        shard = np.cumsum([len(text) for text in texts]) // SHARD_BYTES
+        texts = batch["text"].cast(pa.binary())
+        shard = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64) // SHARD_BYTES
         first = [*np.flatnonzero(np.diff(shard, prepend=-1)).tolist(), len(texts)]
         for begin, end in zip(first, first[1:], strict=False):
             own: defaultdict[bytes, int] = defaultdict()
             own.default_factory = own.__len__  # a new word gets the next number
             starts, columns, counts = [0], [], []
-            for text in texts[begin:end]:
-                found = Counter(text.split())  # bytes are split at ASCII white space only
+            for text in texts.slice(begin, end - begin):
+                found = Counter((text.as_py() or b"").split())  # bytes are split at ASCII white space only
                 columns.append(np.fromiter(map(own.__getitem__, found), np.int32, len(found)))
                 counts.append(np.fromiter(found.values(), np.int32, len(found)))
                 starts.append(starts[-1] + len(found))

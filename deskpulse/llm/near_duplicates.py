@@ -239,6 +239,6 @@ def find_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
 
 def without_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One document of each class, the one with the least id."""
-    first = find_classes(docs, doc_id, text).filter("first").select(F.col("row").alias("_row")).distinct()
-    return (docs.withColumn("_row", row_id(doc_id, text)).join(first, "_row", "left_semi").dropDuplicates(["_row"])
-            .select(*docs.columns))
+    first = find_classes(docs, doc_id, text).filter("first").select("row").distinct()
+    own = docs.select(row_id(doc_id, text).alias("row"), F.struct(*docs.columns).alias("document"))
+    return own.join(first, "row", "left_semi").dropDuplicates(["row"]).select("document.*")

@@ -58,6 +58,14 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{config.output_root(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """The name, or a longer one that no column of the table has."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """The rows written to shared storage and read back, so that a lost executor costs
     no recomputation and later steps see the same rows."""

@@ -5,7 +5,8 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
-from deskpulse.llm import fill_in_middle, filter_audit, run_join
+import corpus_pipeline
+from deskpulse.llm import boilerplate, fill_in_middle, filter_audit, run_join
 
 ROWS = [(None, "no id, " * 3), (5, "twice the same text"), (5, "twice the same text"), (None, None), (2, "Twice  the same\ttext")]
 
@@ -47,3 +48,25 @@ def test_rearranged_texts_are_restored(spark):
     back = fill_in_middle.joined_texts(fill_in_middle.original_pieces(pieces)).collect()
     expected = sorted((str(k or ""), text or "") for k, text in [*ROWS, (9, long)])
     assert sorted((r["about"]["doc"] or "", r["text"]) for r in back) == expected
+
+
+def test_many_repeated_lines_in_long_texts(spark):
+    shared = [f"shared line {k}" for k in range(50_000)]
+    rows = [(k, "\n".join(line for pair in zip(shared, [f"own {k} {n}" for n in range(50_000)]) for line in pair), f"site{k}")
+            for k in range(11)]
+    found = boilerplate.remove_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string"), removed="gone")
+    found = {r["doc_id"]: (r["text"], r["gone"]) for r in found.collect()}
+    assert found[0] == (rows[0][1], 0)
+    assert all(found[k] == ("\n".join(f"own {k} {n}" for n in range(50_000)), 50_000) for k in range(1, 11))
+
+
+def test_stages_keep_columns_of_any_name(spark, tmp_path):
+    names = ["_row", "row", "removed", "spans", "n_words", "search_0", "found", "hash", "drop", "lines", "document", "id"]
+    rows = [(k, f"own text number {k} of this site\nshared note", "en", f"site{k}", 9, *names) for k in range(12)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, "
+                                 + ", ".join(f"{name} string" for name in names))
+    spark.createDataFrame([(1, "unrelated question")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    for name, stage in corpus_pipeline.STAGES[:4]:
+        found = stage(spark, docs, str(tmp_path))
+        assert found.columns == docs.columns, name
+        assert [tuple(r[name] for name in names) for r in found.collect()] == [tuple(names)] * 12, name
