@@ -19,11 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskpulse.llm import boilerplate, decontaminate, language, near_duplicates, piece_codec
-from deskpulse.llm.shared import read_model, stored, unused_name
+from deskpulse.llm.shared import read_model, small_batches, stored, unused_name
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that a model of the labelled ones gives a language; all but those without a letter."""
+    small_batches(spark)
     model = language.train(docs)
     return docs.filter(language.identify("text", model)["lang"] != language.UNKNOWN)
 
@@ -38,16 +39,19 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near copies."""
+    small_batches(spark)
     return near_duplicates.without_near_duplicates(docs)
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without passages of the benchmark in the folder."""
+    small_batches(spark)
     return decontaminate.without_benchmark(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents with their token ids, packed as little-endian unsigned 32-bit integers."""
+    small_batches(spark)
     return docs.withColumn("ids", piece_codec.encode("text", read_model("piece_bpe_32k.model")))
 
 

@@ -29,7 +29,6 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -40,34 +39,50 @@ from deskpulse.llm.shared import stored
 FILTERS = "ABCDE"
 COPY = 1 << FILTERS.index("E")
 MIN_WORDS, MIN_DISTINCT_PERCENT, MAX_CAPITAL_PERCENT, SYMBOLS = 50, 65, 5, "[#$%&*|]"
-#: Bytes of text in a shard, unless one document has more.
+#: Bytes of text after which a shard is full.
 SHARD_BYTES = 8 << 20
 SHARD = "rows array<struct<{row}>>, starts binary, columns binary, counts binary"
 
 
+class Shard:
+    """Compressed sparse rows of some documents over their own words."""
+
+    def __init__(self) -> None:
+        self.rows, self.size = [], 0
+        self.starts, self.columns, self.counts = [0], [], []
+        self.words: defaultdict[bytes, int] = defaultdict()
+        self.words.default_factory = self.words.__len__  # a new word gets the next number
+
+    def add(self, row: pa.Array, text: bytes) -> None:
+        found = Counter(text.split())  # bytes are split at ASCII white space only
+        self.rows.append(row)
+        self.size += len(text)
+        self.columns.append(np.fromiter(map(self.words.__getitem__, found), np.int32, len(found)))
+        self.counts.append(np.fromiter(found.values(), np.int32, len(found)))
+        self.starts.append(self.starts[-1] + len(found))
+
+    def batch(self) -> pa.RecordBatch:
+        """The shard as one row, its columns being places in its words, which are sorted by bucket and word."""
+        words = sorted(self.words, key=lambda word: (crc32(word) >> 16, word))
+        place = np.empty(len(words), np.int32)
+        place[np.fromiter(map(self.words.__getitem__, words), np.int32, len(words))] = np.arange(len(words))
+        arrays = np.array(self.starts, np.int32), place[np.concatenate(self.columns)], np.concatenate(self.counts)
+        return pa.RecordBatch.from_arrays(
+            [one_list(pa.concat_arrays(self.rows)), *(pa.array([x.tobytes()]) for x in arrays), one_list(pa.array(words, pa.binary()))],
+            ["rows", "starts", "columns", "counts", "words"])
+
+
 def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Shards of compressed sparse rows, whose columns are places in the shard's own words,
-    which are sorted by bucket and word."""
+    """The documents of a task in shards of bounded size."""
+    shard = Shard()
     for batch in batches:
-        texts = batch["text"].cast(pa.binary())
-        shard = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64) // SHARD_BYTES
-        first = [*np.flatnonzero(np.diff(shard, prepend=-1)).tolist(), len(texts)]
-        for begin, end in zip(first, first[1:], strict=False):
-            own: defaultdict[bytes, int] = defaultdict()
-            own.default_factory = own.__len__  # a new word gets the next number
-            starts, columns, counts = [0], [], []
-            for text in texts.slice(begin, end - begin):
-                found = Counter((text.as_py() or b"").split())  # bytes are split at ASCII white space only
-                columns.append(np.fromiter(map(own.__getitem__, found), np.int32, len(found)))
-                counts.append(np.fromiter(found.values(), np.int32, len(found)))
-                starts.append(starts[-1] + len(found))
-            words = sorted(own, key=lambda word: (crc32(word) >> 16, word))
-            place = np.empty(len(own), np.int32)
-            place[np.fromiter(map(own.__getitem__, words), np.int32, len(own))] = np.arange(len(own))
-            arrays = np.array(starts, np.int32), place[np.concatenate(columns)], np.concatenate(counts)
-            yield pa.RecordBatch.from_arrays(
-                [one_list(batch["row"].slice(begin, end - begin)), *(pa.array([x.tobytes()]) for x in arrays),
-                 one_list(pa.array(words, pa.binary()))], ["rows", "starts", "columns", "counts", "words"])
+        for k, text in enumerate(batch["text"].cast(pa.binary())):
+            shard.add(batch["row"].slice(k, 1), text.as_py() or b"")
+            if shard.size >= SHARD_BYTES:
+                yield shard.batch()
+                shard = Shard()
+    if shard.rows:
+        yield shard.batch()
 
 
 def one_list(values: pa.Array) -> pa.ListArray:

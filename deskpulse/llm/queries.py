@@ -21,7 +21,7 @@ from deskpulse.llm import (
     secrets,
     token_files,
 )
-from deskpulse.llm.shared import new_folder, read_model, stored
+from deskpulse.llm.shared import new_folder, read_model, small_batches, stored
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,6 +125,7 @@ def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
 
 def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
     """What five quality filters keep and remove per source, in every order."""
+    small_batches(spark)
     return filter_audit.audit_filters(documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet"))
 
 

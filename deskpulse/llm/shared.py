@@ -35,6 +35,18 @@ class Memo(dict):
         self[key] = value
 
 
+#: Documents that Spark hands to a Python worker at once; its own default, for short rows, is 10,000.
+BATCH = 1000
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Hand whole texts to Python in small batches, so that workers need little memory.
+    A smaller setting of the session stays."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= BATCH:
+        spark.conf.set(setting, BATCH)
+
+
 _held: dict = {}
 
 
