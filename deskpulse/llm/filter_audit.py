@@ -40,7 +40,7 @@ FILTERS = "ABCDE"
 COPY = 1 << FILTERS.index("E")
 MIN_WORDS, MIN_DISTINCT_PERCENT, MAX_CAPITAL_PERCENT, SYMBOLS = 50, 65, 5, "[#$%&*|]"
 #: Bytes of text after which a shard is full.
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 2 << 20
 SHARD = "rows array<struct<{row}>>, starts binary, columns binary, counts binary"
 
 
