@@ -1,11 +1,11 @@
 """How quality filters interact: what each removes, alone and after others, in every order.
 
 The words of the corpus become a sparse document-term matrix. Each task turns its documents
-into shards of compressed sparse rows over the shard's own words. One dictionary numbers all
-different words of the corpus, bucket by bucket in order of the words; a shard holds its
-words in the same order, so it takes over their numbers as a sorted list, and a word in every
-document costs one row a shard, not one a document. Row sums (words) and nonzero counts
-(different words) decide the filters on length and repetition.
+into shards of compressed sparse rows over the shard's own words. One dictionary of the corpus
+numbers the words by their hashes. It holds each word once, which shows the few words that
+share a hash; those get numbers of their own. So a shard numbers its words by itself, and a
+word in every document costs one row a shard, not one a document. Row sums (words) and nonzero
+counts (different words) decide the filters on length and repetition.
 
 Filters only look at a text, so all documents with the same text fail the same ones, but
 for the filter on copies. Copies are therefore counted (all documents less one original
@@ -23,15 +23,15 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from itertools import permutations
+from itertools import permutations, repeat
 from math import factorial
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
+from xxhash import xxh64_intdigest
 
 from deskpulse.llm.shared import stored
 
@@ -41,6 +41,8 @@ COPY = 1 << FILTERS.index("E")
 MIN_WORDS, MIN_DISTINCT_PERCENT, MAX_CAPITAL_PERCENT, SYMBOLS = 50, 65, 5, "[#$%&*|]"
 #: Bytes of text after which a shard is full.
 SHARD_BYTES = 2 << 20
+#: Bits of a word's hash that number it, and the seed of Spark's own hash function.
+NUMBER_BITS, SEED = 63, 42
 SHARD = "rows array<struct<{row}>>, starts binary, columns binary, counts binary"
 
 
@@ -62,13 +64,11 @@ class Shard:
         self.starts.append(self.starts[-1] + len(found))
 
     def batch(self) -> pa.RecordBatch:
-        """The shard as one row, its columns being places in its words, which are sorted by bucket and word."""
-        words = sorted(self.words, key=lambda word: (crc32(word) >> 16, word))
-        place = np.empty(len(words), np.int32)
-        place[np.fromiter(map(self.words.__getitem__, words), np.int32, len(words))] = np.arange(len(words))
-        arrays = np.array(self.starts, np.int32), place[np.concatenate(self.columns)], np.concatenate(self.counts)
+        """The shard as one row, its columns being places in its words."""
+        arrays = np.array(self.starts, np.int32), np.concatenate(self.columns), np.concatenate(self.counts)
         return pa.RecordBatch.from_arrays(
-            [one_list(pa.concat_arrays(self.rows)), *(pa.array([x.tobytes()]) for x in arrays), one_list(pa.array(words, pa.binary()))],
+            [one_list(pa.concat_arrays(self.rows)), *(pa.array([x.tobytes()]) for x in arrays),
+             one_list(pa.array(list(self.words), pa.binary()))],
             ["rows", "starts", "columns", "counts", "words"])
 
 
@@ -90,37 +90,45 @@ def one_list(values: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
 
 
-def number_words(words: DataFrame) -> DataFrame:
-    """The rows (`shard`, `word`) with `word_id`, the word's bucket and its rank there. The
-    same words always get the same numbers."""
-    bucket = F.shiftright(F.crc32("word"), 16)
-    rank = F.dense_rank().over(Window.partitionBy("bucket").orderBy("word")).cast("long")
-    return words.withColumn("bucket", bucket).withColumn("word_id", F.shiftleft("bucket", 40) + rank).drop("bucket")
+def renumbered_words(words: DataFrame, bits: int = NUMBER_BITS) -> dict[bytes, int]:
+    """Numbers below zero for the words whose hashes are the same. Of n different words about
+    n * n / 2^64 pairs are: none in most corpora, a few among ten billion words."""
+    dictionary = words.distinct().select("word", F.shiftrightunsigned(F.xxhash64("word"), 64 - bits).alias("number"))
+    shared = [row["number"] for row in dictionary.groupBy("number").count().filter("count > 1").collect()]
+    if not shared:
+        return {}
+    found = dictionary.filter(F.col("number").isin(shared)).collect()
+    return {word: -k for k, word in enumerate(sorted(bytes(row["word"]) for row in found), 1)}
 
 
-def number_columns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Shards whose columns are numbers of words instead of places in their own words."""
-    for batch in batches:
-        for k in range(len(batch)):
-            shard = batch.slice(k, 1)
-            numbers = shard["words"][0].values.to_numpy()[np.frombuffer(shard["columns"][0].as_buffer(), np.int32)]
-            yield pa.RecordBatch.from_arrays([shard["rows"], shard["starts"], pa.array([numbers.tobytes()]), shard["counts"]],
-                                             ["rows", "starts", "columns", "counts"])
+def number_words(words: list[bytes], renumbered: dict[bytes, int], bits: int = NUMBER_BITS) -> np.ndarray:
+    """The number of each word in the dictionary of the corpus."""
+    hashes = np.fromiter(map(xxh64_intdigest, words, repeat(SEED)), np.uint64, len(words))
+    numbers = (hashes >> np.uint64(64 - bits)).astype(np.int64)
+    if renumbered:
+        numbers = np.array([renumbered.get(word, n) for word, n in zip(words, numbers.tolist(), strict=True)], np.int64)
+    return numbers
 
 
-def term_matrix(docs: DataFrame, text: str, **row: Column) -> DataFrame:
+def term_matrix(docs: DataFrame, text: str, bits: int = NUMBER_BITS, **row: Column) -> DataFrame:
     """The document-term matrix in shards: `rows` (the given columns of each document) and,
     packed, `starts` (32-bit integers), `columns` (numbers of words in the whole corpus, 64-bit)
     and `counts` (32-bit)."""
     docs = docs.select(F.col(text).alias("text"), F.struct(*[c.alias(name) for name, c in row.items()]).alias("row"))
     fields = field_list(docs.schema["row"].dataType)
-    shards = stored(docs.mapInArrow(count_words, SHARD.format(row=fields) + ", words array<binary>")
-                    .withColumn("shard", F.monotonically_increasing_id()), "shards")
-    numbers = (number_words(shards.select("shard", F.explode("words").alias("word"))).groupBy("shard")
-               .agg(F.array_sort(F.collect_list("word_id")).alias("words")))
-    none = F.array().cast("array<bigint>")
-    return (shards.drop("words").join(numbers, "shard", "left").withColumn("words", F.coalesce("words", none)).drop("shard")
-            .mapInArrow(number_columns, SHARD.format(row=fields)))
+    shards = stored(docs.mapInArrow(count_words, SHARD.format(row=fields) + ", words array<binary>"), "shards")
+    renumbered = renumbered_words(shards.select(F.explode("words").alias("word")), bits)
+
+    def number_columns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(len(batch)):
+                shard = batch.slice(k, 1)
+                numbers = number_words(shard["words"][0].values.to_pylist(), renumbered, bits)
+                columns = numbers[np.frombuffer(shard["columns"][0].as_buffer(), np.int32)]
+                yield pa.RecordBatch.from_arrays([shard["rows"], shard["starts"], pa.array([columns.tobytes()]), shard["counts"]],
+                                                 ["rows", "starts", "columns", "counts"])
+
+    return shards.mapInArrow(number_columns, SHARD.format(row=fields))
 
 
 def field_list(struct: StructType) -> str:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -18,9 +19,10 @@ def test_audit_counts_repeated_rows_as_copies(spark):
     assert (found["part"], found["kept"], found["removed"], found["good_lost"], found["toxic_lost"]) == ("", 4, 1, 1, 1)
 
 
-def test_matrix_holds_every_word_once(spark):
+@pytest.mark.parametrize("bits", [63, 1])  # with one bit, words share their hashes
+def test_matrix_holds_every_word_once(spark, bits):
     docs = spark.createDataFrame([(1, "b a b"), (2, None), (3, "c a")], "doc_id long, text string").repartition(2)
-    shards = filter_audit.term_matrix(docs, "text", id=F.col("doc_id")).collect()
+    shards = filter_audit.term_matrix(docs, "text", bits, id=F.col("doc_id")).collect()
     counts = {}
     for shard in shards:
         starts, numbers = np.frombuffer(shard["starts"], np.int32), np.frombuffer(shard["counts"], np.int32)
