@@ -35,16 +35,16 @@ class Memo(dict):
         self[key] = value
 
 
-#: Documents that Spark hands to a Python worker at once; its own default, for short rows, is 10,000.
-BATCH = 1000
+#: What Spark hands to a Python worker at once. Its own default, for short rows, is 10,000 rows of any size.
+BATCH_LIMITS = {"spark.sql.execution.arrow.maxRecordsPerBatch": 1000, "spark.sql.execution.arrow.maxBytesPerBatch": 4 << 20}
 
 
 def small_batches(spark: SparkSession) -> None:
     """Hand whole texts to Python in small batches, so that workers need little memory.
-    A smaller setting of the session stays."""
-    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    if not 0 < int(spark.conf.get(setting)) <= BATCH:
-        spark.conf.set(setting, BATCH)
+    Smaller settings of the session stay."""
+    for setting, limit in BATCH_LIMITS.items():
+        if not 0 < int(spark.conf.get(setting).rstrip("b")) <= limit:
+            spark.conf.set(setting, limit)
 
 
 _held: dict = {}
