@@ -10,11 +10,13 @@ ordinary aggregations.
 from __future__ import annotations
 
 from datetime import date
-from typing import Sequence
+from itertools import product, zip_longest
+from multiprocessing.pool import ThreadPool
+from random import Random
+from typing import Callable, Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
-from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -133,22 +135,55 @@ def feature_importance(model: PipelineModel, spark: SparkSession) -> DataFrame:
     return df.withColumn("rank", F.row_number().over(w)).orderBy("rank")
 
 
-def _candidates(features: Sequence[str], seed: int) -> list[tuple[str, str, object]]:
-    """The search space: logistic regression, random forest and boosted trees."""
-    out = []
-    for reg in (0.0, 0.1):
-        out.append(("logistic_regression", f"regParam={reg}",
-                    LogisticRegression(labelCol="label", featuresCol="features", weightCol="weight",
-                                       regParam=reg, maxIter=50)))
-    for trees, depth in ((50, 5), (100, 10)):
-        out.append(("random_forest", f"numTrees={trees},maxDepth={depth}",
-                    RandomForestClassifier(labelCol="label", featuresCol="features", weightCol="weight",
-                                           numTrees=trees, maxDepth=depth, seed=seed)))
-    for depth in (3,):
-        out.append(("gbt", f"maxIter=10,maxDepth={depth}",
-                    GBTClassifier(labelCol="label", featuresCol="features", weightCol="weight",
-                                  maxIter=10, maxDepth=depth, seed=seed)))
-    return out
+#: Settings that the model search draws from.
+SEARCH_SPACE = {
+    LogisticRegression: {"regParam": (0.0, 0.001, 0.01, 0.03, 0.1, 0.3), "elasticNetParam": (0.0, 0.5, 1.0), "maxIter": (50,)},
+    RandomForestClassifier: {"numTrees": (20, 50, 100), "maxDepth": (4, 6, 8, 10), "minInstancesPerNode": (1, 5)},
+    GBTClassifier: {"maxIter": (10, 20), "maxDepth": (2, 3, 4), "stepSize": (0.05, 0.1, 0.2)},
+}
+FOLDS = 3
+
+
+def candidates(n: int, seed: int) -> list[tuple[str, str, object]]:
+    """``n`` different models to try (at most the 60 of the search space): the
+    algorithms take turns, each with its settings in random order."""
+    queues = []
+    for make, space in SEARCH_SPACE.items():
+        settings = [dict(zip(space, values)) for values in product(*space.values())]
+        Random(seed).shuffle(settings)
+        queues.append([(make, chosen) for chosen in settings])
+    turns = [one for turn in zip_longest(*queues) for one in turn if one]
+    common = {"labelCol": "label", "featuresCol": "features", "weightCol": "weight"}
+    return [(make.__name__, ",".join(f"{k}={v}" for k, v in chosen.items()),
+             make(**common, **chosen, **({} if make is LogisticRegression else {"seed": seed}))) for make, chosen in turns[:n]]
+
+
+def with_folds(df: DataFrame, seed: int) -> DataFrame:
+    """Add ``fold`` (0 to 2); each fold holds a third of every class."""
+    first = stratified_split(df, 1 / 3, seed)
+    rest = stratified_split(first.filter(col("split") == "train").drop("split"), 1 / 2, seed + 1)
+    return (first.filter(col("split") == "test").withColumn("fold", F.lit(0))
+            .unionByName(rest.withColumn("fold", F.when(col("split") == "test", 1).otherwise(2)))).drop("split")
+
+
+def f1_of_churners(scored: DataFrame) -> float:
+    """F1 score of label 1; 0 if no company has or is given that label."""
+    hits, named = scored.agg(F.sum(col("label") * col("prediction")), F.sum(col("label") + col("prediction"))).first()
+    return float(2 * hits / named) if named else 0.0
+
+
+def halving_search(trials: int, score: Callable[[int, int], float]) -> list[list[float]]:
+    """Scores of each trial by fold. All trials run on the first fold; after each
+    fold the better half by mean score goes on, so most effort goes to good ones."""
+    scores: list[list[float]] = [[] for _ in range(trials)]
+    left = list(range(trials))
+    for fold in range(FOLDS):
+        with ThreadPool(4) as pool:  # the trials are small Spark jobs that can share a cluster
+            for k, value in zip(left, pool.map(lambda k: score(k, fold), left)):
+                scores[k].append(value)
+        if fold < FOLDS - 1:
+            left = sorted(left, key=lambda k: (-sum(scores[k]), k))[:(len(left) + 1) // 2]
+    return scores
 
 
 CATEGORICAL = ["segment", "company_size"]
@@ -193,36 +228,34 @@ def _numeric_double(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 def select_churn_model(train: DataFrame, features: Sequence[str] = SIMPLE_FEATURES, max_trials: int = 20,
                        seed: int = 42, preset: str = "simple") -> tuple[PipelineModel, DataFrame]:
-    """Fit each candidate on a stratified 80% of ``train`` and rank them by the
-    F1 score of the churn class on the other 20%; refit the best on all of
-    ``train``.  Returns the best model and the trial table."""
+    """Try ``max_trials`` models by cross-validation with successive halving, rank
+    them by the F1 score of the churn class (those tested on more folds first) and
+    refit the best on all of ``train``.  Returns that model and the trial table."""
     spark = train.sparkSession
     if preset == "full":
         train = _numeric_double(train, full_inputs(train))
-    split = stratified_split(train, 0.2, seed + 1)
-    fit_rows = class_weights(split.filter(col("split") == "train").drop("split")).persist()
-    val_rows = split.filter(col("split") == "test").drop("split")
-    # Preprocessing is fitted once on the fitting rows; every trial then reads
-    # the same cached feature vectors.
-    prep = Pipeline(stages=input_stages(train, preset, features)).fit(fit_rows)
-    fit_vec = prep.transform(fit_rows).select("label", "weight", "features").persist()
-    val_vec = prep.transform(val_rows).select("label", "features").persist()
-    f1 = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction",
-                                           metricName="fMeasureByLabel", metricLabel=1.0)
-    trials = []
-    best = None
-    for i, (algo, params, est) in enumerate(_candidates(features, seed)[:max_trials]):
-        score = f1.evaluate(est.fit(fit_vec).transform(val_vec))
-        trials.append((i + 1, algo, params, float(score)))
-        if best is None or score > best[0]:
-            best = (score, est)
-    for frame in (fit_rows, fit_vec, val_vec):
-        frame.unpersist()
     everything = class_weights(train).persist()
-    final = Pipeline(stages=[*input_stages(train, preset, features), best[1]]).fit(everything)
-    everything.unpersist()
-    table = spark.createDataFrame(trials, "trial int, algorithm string, params string, f1_score double")
-    table = table.withColumn("rank", F.row_number().over(Window.orderBy(col("f1_score").desc(), col("trial"))))
+    folds = with_folds(everything, seed + 1).persist()
+    # Preprocessing is fitted once per fold, without the fold's own rows; every
+    # trial then reads the same cached feature vectors.
+    vectors = []
+    for fold in range(FOLDS):
+        prep = Pipeline(stages=input_stages(train, preset, features)).fit(folds.filter(col("fold") != fold))
+        vectors.append(prep.transform(folds).select("label", "weight", "features", "fold").persist())
+    tried = candidates(max_trials, seed)
+
+    def score(k: int, fold: int) -> float:
+        model = tried[k][2].fit(vectors[fold].filter(col("fold") != fold))
+        return f1_of_churners(model.transform(vectors[fold].filter(col("fold") == fold)))
+
+    scores = halving_search(len(tried), score)
+    rows = [(k + 1, *tried[k][:2], len(found), sum(found) / len(found)) for k, found in enumerate(scores)]
+    rows.sort(key=lambda row: (-row[3], -row[4], row[0]))
+    final = Pipeline(stages=[*input_stages(train, preset, features), tried[rows[0][0] - 1][2]]).fit(everything)
+    for frame in (everything, folds, *vectors):
+        frame.unpersist()
+    table = spark.createDataFrame([(*row, rank) for rank, row in enumerate(rows, 1)],
+                                  "trial int, algorithm string, params string, folds int, f1_score double, rank int")
     return final, table.orderBy("rank")
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskpulse.functions.stats import with_scalars
+from deskpulse.sources.layout import z_ordered
 from deskpulse.sources.tables import SUPPORT_TABLES, Tables
 
 col = F.col
@@ -73,8 +74,8 @@ def load_support_tables(t: Tables, root: str, mode: str = "overwrite") -> DataFr
     return reduce(DataFrame.unionByName, parts)
 
 
-# Filter columns per table, most selective first: a range-partitioned sort
-# clusters rows for Parquet min/max skipping on the leading column.
+# Filter columns per table: files are laid out so that a filter on any of them
+# skips most files by their minimum and maximum.
 CLUSTER_KEYS = {
     "companies": ["company_id", "status"],
     "customers": ["company_id", "customer_id"],
@@ -85,17 +86,17 @@ CLUSTER_KEYS = {
 
 
 def cluster_tables(t: Tables, root: str, partitions: Optional[int] = None) -> DataFrame:
-    """Rewrite each table range-partitioned and sorted on its filter columns,
-    then report rows before and after plus per-column statistics."""
+    """Rewrite each table in Z-order of its filter columns, in ``partitions``
+    files or in files sized by bytes, then report rows before and after plus
+    per-column statistics."""
     frames = {"companies": t.companies, "customers": t.customers, "agents": t.agents, "tickets": t.tickets,
               "ticket_interactions": t.interactions}
     spark = t.companies.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     reports = []
     for name, keys in CLUSTER_KEYS.items():
         df = frames[name]
         target = os.path.join(root, name)
-        df.repartitionByRange(n, *keys).sortWithinPartitions(*keys).write.mode("overwrite").parquet(target)
+        z_ordered(df, keys, partitions).write.mode("overwrite").parquet(target)
         stored = spark.read.parquet(target)
         scalar = [f.name for f in stored.schema.fields if f.dataType.simpleString() in (
             "string", "int", "bigint", "date", "timestamp", "boolean") or f.dataType.simpleString().startswith("decimal")]
