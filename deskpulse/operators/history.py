@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskpulse.functions import vocab as V
-from deskpulse.functions.stats import count_if, mean_double, ratio
+from deskpulse.functions.stats import count_if, mean_double, ratio, with_scalars
 from deskpulse.sources.tables import Tables
 
 col = F.col
@@ -25,6 +25,8 @@ FINISHED = ["RESOLVED", "CLOSED", "CANCELLED"]
 FIRST_DAY = date(2025, 1, 1)
 NPS_DIMENSIONS = ["category", "subcategory", "priority", "channel", "segment"]
 WEEKS = 13
+#: Hours that make up an issue's usual volume, how many times that volume is a burst, and from how many companies.
+BASELINE_HOURS, BURST_FACTOR, BURST_COMPANIES = 672, 3, 3
 
 
 def customer_waits(t: Tables) -> DataFrame:
@@ -145,3 +147,31 @@ def company_health_trend(t: Tables, as_of: datetime, weeks: int = WEEKS) -> Data
     changes = {"ticket_change": "ticket_count", "csat_change": "avg_csat", "breach_rate_change": "breach_rate_pct"}
     return found.select("company_id", "week", "company_name", *[value.alias(name) for name, value in now.items()],
                         *[F.when(later, now[c] - before[c]).alias(name) for name, c in changes.items()])
+
+
+def detect_incidents(t: Tables) -> DataFrame:
+    """Past outages: runs of hours in which several companies opened far more tickets on one
+    issue than in the four weeks before, with their extent. Tickets without an issue code are
+    left out, and so are the first four weeks, which have nothing to compare with.
+
+    Windows run over one row per issue and hour, whatever the number of tickets."""
+    issue = ["category", "subcategory"]
+    tickets = t.tickets_once(columns=[*issue, "company_id", "created_at"]).withColumn(
+        "hour", F.floor(F.unix_seconds("created_at") / 3600))
+    by_company = (tickets.filter(col("subcategory").isNotNull()).groupBy(*issue, "hour", "company_id")
+                  .agg(F.count(F.lit(1)).alias("own")))
+    in_order = Window.partitionBy(*issue).orderBy("hour")
+    hours = by_company.groupBy(*issue, "hour").agg(F.sum("own").alias("in_hour"), F.count("company_id").alias("from_companies"))
+    hours = hours.withColumn("earlier", F.coalesce(F.sum("in_hour").over(in_order.rangeBetween(-BASELINE_HOURS, -1)), F.lit(0)))
+    bursts = with_scalars(hours, tickets.agg(F.min("hour").alias("first_hour"))).filter(
+        (col("from_companies") >= BURST_COMPANIES) & (col("in_hour") * BASELINE_HOURS > col("earlier") * BURST_FACTOR)
+        & (col("hour") >= col("first_hour") + BASELINE_HOURS))
+    # hours that follow each other differ from their numbers by the same amount
+    runs = bursts.withColumn("run", col("hour") - F.row_number().over(in_order))
+    found = runs.join(by_company, [*issue, "hour"]).groupBy(*issue, "run").agg(
+        F.min("hour").alias("first"), F.max("hour").alias("last"), F.sum("own").alias("tickets"),
+        F.count_distinct("company_id").alias("companies"), F.max("in_hour").alias("peak_tickets"),
+        F.min_by("earlier", "hour").alias("earlier"))
+    return found.select(*issue, F.timestamp_seconds(col("first") * 3600).alias("started_at"),
+                        F.timestamp_seconds((col("last") + 1) * 3600).alias("ended_at"), "tickets", "companies", "peak_tickets",
+                        (col("earlier") / BASELINE_HOURS).alias("baseline"))

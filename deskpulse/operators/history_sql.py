@@ -74,7 +74,22 @@ g AS (SELECT s.s, c.company_id, count(tk.ticket_id) AS total_tickets,
 SELECT CAST(g.s AS DATE) AS snapshot_date, g.* EXCLUDE (s), (SELECT count(*) FROM cu WHERE cu.company_id = g.company_id
   AND (cu.created_at IS NULL OR cu.created_at < g.s)) AS total_customers FROM g"""
 
+DETECT_INCIDENTS_SQL = f"""WITH {TICKETS},
+q AS (SELECT category, subcategory, company_id, date_trunc('hour', created_at) AS hour FROM tk WHERE subcategory IS NOT NULL),
+h AS (SELECT category, subcategory, hour, count(*) AS tickets, count(DISTINCT company_id) AS companies FROM q GROUP BY ALL),
+e AS (SELECT h.*, (SELECT count(*) FROM q WHERE q.category = h.category AND q.subcategory = h.subcategory
+    AND q.hour < h.hour AND q.hour >= h.hour - INTERVAL 672 HOUR) AS earlier FROM h WHERE companies >= 3),
+b AS (SELECT *, hour - INTERVAL 1 HOUR * row_number() OVER (PARTITION BY category, subcategory ORDER BY hour) AS run FROM e
+  WHERE tickets * 672 > 3 * earlier AND hour >= (SELECT date_trunc('hour', min(created_at)) + INTERVAL 672 HOUR FROM tk)),
+i AS (SELECT category, subcategory, min(hour) AS started_at, max(hour) + INTERVAL 1 HOUR AS ended_at,
+    max(tickets) AS peak_tickets, min_by(earlier, hour) / 672 AS baseline FROM b GROUP BY category, subcategory, run)
+SELECT i.category, i.subcategory, started_at, ended_at, count(*) AS tickets, count(DISTINCT company_id) AS companies,
+  any_value(peak_tickets) AS peak_tickets, any_value(baseline) AS baseline
+FROM i JOIN q ON q.category = i.category AND q.subcategory = i.subcategory AND q.hour >= started_at AND q.hour < ended_at
+GROUP BY i.category, i.subcategory, started_at, ended_at"""
+
 ORACLE_SQL = {
+    "detect_incidents": DETECT_INCIDENTS_SQL,
     "agent_reply_times": AGENT_REPLY_TIMES_SQL,
     "backlog_history": BACKLOG_HISTORY_SQL,
     "explain_nps_change": EXPLAIN_NPS_CHANGE_SQL,

@@ -104,6 +104,7 @@ def agent_reply_times(spark, path): return _run_static(H.agent_reply_times, spar
 def backlog_history(spark, path): return _run(H.backlog_history, spark, path)
 def explain_nps_change(spark, path): return _run(H.explain_nps_change, spark, path)
 def company_health_trend(spark, path): return _run(H.company_health_trend, spark, path)
+def detect_incidents(spark, path): return H.detect_incidents(tables(spark, path))
 
 
 # --- entity lookups (None = every entity) ------------------------------------------
