@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import gc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -72,3 +75,23 @@ def test_stages_keep_columns_of_any_name(spark, tmp_path):
         found = stage(spark, docs, str(tmp_path))
         assert found.columns == docs.columns, name
         assert [tuple(r[name] for name in names) for r in found.collect()] == [tuple(names)] * 12, name
+
+
+def test_shards_free_their_words_at_once():
+    gc.collect()
+    gc.disable()
+    try:
+        shard = filter_audit.Shard()
+        shard.add(pa.array([1]), b"one two one")
+        assert dict(shard.words) == {b"one": 0, b"two": 1}
+        del shard
+        assert gc.collect() == 0
+    finally:
+        gc.enable()
+
+
+def test_few_shards_share_a_file(spark):
+    full = F.repeat(F.lit("one two "), filter_audit.SHARD_BYTES // 8)
+    docs = spark.range(10).coalesce(1).select(F.col("id").alias("doc_id"), full.alias("text"))
+    matrix = filter_audit.term_matrix(docs, "text", id=F.col("doc_id"))
+    assert len(matrix.inputFiles()) == -(-10 // filter_audit.FILE_SHARDS)
