@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from deskpulse.functions import vocab as V
 from deskpulse.functions.stats import count_if, running_totals, with_scalars
 from deskpulse.operators.features import LEAKY, NON_FEATURES, SIMPLE_FEATURES
+from deskpulse.sources.tables import written
 
 col = F.col
 
@@ -235,7 +236,9 @@ def select_churn_model(train: DataFrame, features: Sequence[str] = SIMPLE_FEATUR
     if preset == "full":
         train = _numeric_double(train, full_inputs(train))
     everything = class_weights(train).persist()
-    folds = with_folds(everything, seed + 1).persist()
+    # Read back from storage, the rows are dealt by size. The many small partitions that the
+    # joins leave would each cost a task in every pass of every trial.
+    folds = written(with_folds(everything, seed + 1), "folds")
     # Preprocessing is fitted once per fold, without the fold's own rows; every
     # trial then reads the same cached feature vectors.
     vectors = []
@@ -252,7 +255,7 @@ def select_churn_model(train: DataFrame, features: Sequence[str] = SIMPLE_FEATUR
     rows = [(k + 1, *tried[k][:2], len(found), sum(found) / len(found)) for k, found in enumerate(scores)]
     rows.sort(key=lambda row: (-row[3], -row[4], row[0]))
     final = Pipeline(stages=[*input_stages(train, preset, features), tried[rows[0][0] - 1][2]]).fit(everything)
-    for frame in (everything, folds, *vectors):
+    for frame in (everything, *vectors):
         frame.unpersist()
     table = spark.createDataFrame([(*row, rank) for rank, row in enumerate(rows, 1)],
                                   "trial int, algorithm string, params string, folds int, f1_score double, rank int")
