@@ -20,6 +20,9 @@ from deskpulse.sources.tables import Tables
 
 col = F.col
 
+#: Companies whose snapshots one task builds, each with a row per date in memory.
+COMPANIES_PER_TASK = 20_000
+
 
 def month_starts(as_of: datetime, months: int = 12) -> list[datetime]:
     """The first instants of the latest months up to `as_of`, oldest first."""
@@ -57,7 +60,9 @@ def monthly_snapshots(t: Tables, dates: list[datetime]) -> DataFrame:
     def total(name: str) -> Column:
         return F.coalesce(F.sum(name), F.lit(0))
 
-    found = (per_slot.unionByName(customers, allowMissingColumns=True).withColumn("s", snapshot)
+    # dates multiply the rows of a task, so its companies are limited, not the bytes it reads
+    tasks = t.companies.count() // COMPANIES_PER_TASK + 1
+    found = (per_slot.unionByName(customers, allowMissingColumns=True).repartition(tasks, "company_id").withColumn("s", snapshot)
              .filter(col("slot") < col("s.end")).groupBy("company_id", col("s.date").alias("snapshot_date")).agg(
         total("tickets").alias("total_tickets"), recent[30].alias("tickets_last_30_days"), recent[90].alias("tickets_last_90_days"),
         total("complaints").alias("tickets_complaint"), F.max("latest").alias("latest"), total("closed").alias("tickets_closed"),
@@ -65,7 +70,7 @@ def monthly_snapshots(t: Tables, dates: list[datetime]) -> DataFrame:
         F.try_divide(F.sum("csat"), F.sum("csat_n")).cast("double").alias("avg_csat_score"),
         F.try_divide(F.sum("nps").cast("double"), F.sum("nps_n")).alias("avg_nps_score"), total("customers").alias("total_customers")))
     existing = [F.when(col("created_at").isNull() | (col("created_at") < V.ts(d)), F.lit(d.date())) for d in dates]
-    companies = t.companies.select("company_id", F.explode(F.array_compact(F.array(*existing))).alias("snapshot_date"))
+    companies = t.companies.select("company_id", "created_at").repartition(tasks, "company_id").select("company_id", F.explode(F.array_compact(F.array(*existing))).alias("snapshot_date"))
     counts = ["total_tickets", "tickets_last_30_days", "tickets_last_90_days", "tickets_complaint", "tickets_closed",
               "tickets_sla_breached", "total_customers"]
     return companies.join(found, ["company_id", "snapshot_date"], "left").fillna(0, counts).select(
