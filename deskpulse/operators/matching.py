@@ -43,18 +43,25 @@ def similarity(common: Column, n: Column, m: Column) -> Column:
     return common / (n + m - common)
 
 
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """The rows over as many tasks as shuffles have at most. Groups take few bytes, but each
+    meets many others, so that tasks of a certain size would leave the work to one."""
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+
+
 def match_groups(sources: DataFrame, targets: DataFrame, top: int) -> DataFrame:
     """The best `top` members of `targets` for each group of `sources` (`group`, `n`, `words`
     from the rarest on) by their common words alone: `group`, `ticket_id`, `similarity`."""
     found = []
+    targets = written(spread(targets, "group"), "target-groups")
     for percent in THRESHOLDS:
         # two sets with k common words share one of the first size - k + 1 words of each
         needed = F.greatest(F.lit(1), F.floor((percent * col("n") + 99) / 100))
         prefix = F.explode(F.slice("words", F.lit(1), F.greatest(F.lit(0), F.size("words") - needed + 1).cast("int"))).alias("word")
-        pairs = (sources.select(col("group").alias("source"), prefix).join(targets.select(col("group").alias("target"), prefix), "word")
+        pairs = (spread(sources, "group").select(col("group").alias("source"), prefix).join(targets.select(col("group").alias("target"), prefix), "word")
                  .select("source", "target").distinct())
         common = F.size(F.array_intersect("s.words", "t.words"))
-        pairs = (pairs.join(sources.alias("s"), col("source") == col("s.group")).join(targets.alias("t"), col("target") == col("t.group"))
+        pairs = (spread(pairs, "source").join(sources.alias("s"), col("source") == col("s.group")).join(targets.alias("t"), col("target") == col("t.group"))
                  .select("source", "t.members", similarity(common, col("s.n"), col("t.n")).alias("similarity"))
                  .filter(100 * col("similarity") >= percent))
         pairs = written(pairs, "word-groups")
@@ -75,7 +82,7 @@ def match_tickets_by_text(t: Tables, top: int = 5) -> DataFrame:
     spread = uses.filter(~col("active")).groupBy("word").agg(F.count(F.lit(1)).alias("tickets"))
     uses = written(uses.join(spread, "word"), "word-uses")
     common = F.array_sort(F.collect_list(F.when(col("tickets") > RARE, F.struct("tickets", "word"))))["word"]
-    texts = uses.groupBy("ticket_id", "active", "n").agg(common.alias("words"))
+    texts = written(uses.groupBy("ticket_id", "active", "n").agg(common.alias("words")), "common-words")
     groups = written(texts.select("active", "n", "words").distinct().withColumn("group", F.monotonically_increasing_id()), "groups")
     texts = written(texts.join(groups, ["active", "n", "words"]), "worded-tickets")
 

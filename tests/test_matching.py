@@ -52,3 +52,16 @@ def test_rare_and_common_words_give_the_same_matches(spark, monkeypatch, rare):
     found = MT.match_tickets_by_text(Tables(None, None, None, tickets, None)).collect()
     check(found, tickets.distinct().collect())
     assert not {"S90", "S91"} & {r["ticket_id"] for r in found}
+
+
+def test_groups_are_matched_by_many_tasks(spark, data_dir, monkeypatch):
+    files, written = {}, MT.written
+
+    def counted(df, name):
+        found = written(df, name)
+        files.setdefault(name, len(found.inputFiles()))
+        return found
+
+    monkeypatch.setattr(MT, "written", counted)
+    MT.match_tickets_by_text(read_tables(spark, os.path.join(data_dir, "sf0.01")))
+    assert files["word-groups"] > 4
